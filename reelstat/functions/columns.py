@@ -73,11 +73,23 @@ def row_text(
         "::",
         _col(user_id).cast("string"),
         _col(movie_id).cast("string"),
-        F.format_string("%.1f", _col(rating)),
+        one_decimal(rating),
         seconds,
     )
 
 
+def one_decimal(value: str | Column) -> Column:
+    """A non-negative number as text with one decimal, rounded half up (3 -> '3.0', 4.5 -> '4.5').
+
+    Integer arithmetic instead of a format string keeps this inside generated
+    code; it matters because draws compute it for every row.
+    """
+    tenths = F.round(_col(value) * F.lit(10)).cast("long")
+    return F.concat(
+        F.floor(tenths / F.lit(10)).cast("long").cast("string"), F.lit("."), F.pmod(tenths, F.lit(10)).cast("string")
+    )
+
+
 def draw_key(prefix: str | Column, text: str | Column) -> Column:
     """Lowercase hex MD5 of ``prefix || text``: the seeded order of a draw."""
     p = F.lit(prefix) if isinstance(prefix, str) else prefix

@@ -67,6 +67,7 @@ class AdditiveModel:
     year: DataFrame  # by..., release_year, relyr_b, n
     user: DataFrame  # by..., user_id, user_b, n
     items: DataFrame  # by..., movie_id, item_b  (movie_b + genre_b + relyr_b)
+    mu_value: float | None = None  # set when mu is one constant for every group
 
 
 def with_mu(df: DataFrame, mu: float | DataFrame, by: Sequence[str]) -> DataFrame:
@@ -170,8 +171,10 @@ def fit_additive(
         f"{name}_items",
         items.select(*by, "movie_id", (F.col("movie_b") + F.col("genre_b") + F.col("relyr_b")).alias("item_b")),
     )
-    mu_df = mu if isinstance(mu, DataFrame) else rows.sparkSession.range(1).select(F.lit(float(mu)).alias("mu"))
-    return AdditiveModel(tuple(by), mu_df, movie, genre, year, user, items)
+    if isinstance(mu, DataFrame):
+        return AdditiveModel(tuple(by), mu, movie, genre, year, user, items)
+    mu_df = rows.sparkSession.range(0, 1, 1, numPartitions=1).select(F.lit(float(mu)).alias("mu"))
+    return AdditiveModel(tuple(by), mu_df, movie, genre, year, user, items, mu_value=float(mu))
 
 
 def predict(rows: DataFrame, model: AdditiveModel, clamp: bool = True) -> DataFrame:
@@ -183,9 +186,7 @@ def predict(rows: DataFrame, model: AdditiveModel, clamp: bool = True) -> DataFr
     by = list(model.by)
     scored = join_on(rows, model.items, by + ["movie_id"])
     scored = join_on(scored, model.user.select(*by, "user_id", "user_b"), by + ["user_id"])
-    scored = join_on(scored, F.broadcast(model.mu.select(*by, "mu")), by) if by else scored.crossJoin(
-        F.broadcast(model.mu.select("mu"))
-    )
+    scored = with_mu(scored, model.mu if model.mu_value is None else model.mu_value, by)
     raw = F.col("mu") + F.col("item_b") + F.col("user_b")
     pred = clamp_expr(raw, RATING_MIN, RATING_MAX) if clamp else raw
     return scored.withColumn("prediction", pred).drop("mu", "item_b", "user_b")

@@ -18,6 +18,7 @@ only the boundary bucket is ranked exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,45 +84,78 @@ def quota(n: Column, p: float) -> Column:
     return F.ceil(n.cast("decimal(20,0)") * F.lit(Decimal(str(p)))).cast("long")
 
 
+def bucket_digits(largest_group: int) -> int:
+    """Hex digits of the digest prefix that buckets a draw: about sqrt(n) buckets per group.
+
+    Then both the histogram (buckets per group) and the boundary bucket (rows
+    per bucket) stay near sqrt(n): about a thousand at a million rows, about a
+    million at a trillion.
+    """
+    if largest_group <= 1:
+        return 1
+    return max(1, min(8, round(math.log(largest_group, 16) / 2)))
+
+
 def draw_first(
     rows: DataFrame,
     group_cols: Sequence[str],
     order_col: str,
     weight: str,
     quotas: DataFrame,
-    prefix_len: int = 4,
+    prefix_len: int | None = None,
+    drawn_only: bool = False,
 ) -> DataFrame:
     """Count, for each distinct row, how many of its copies are among the first k of its group.
 
     ``rows`` holds distinct rows with a positive ``weight`` and a hex digest in
     ``order_col``; ``quotas`` gives ``k`` per group (one row per group, a
-    small table bounded by the number of groups). Adds ``drawn``.
+    small table bounded by the number of groups, with the group size ``n``).
+    Adds ``drawn``.
+
+    A first pass counts copies per (group, digest prefix) and locates the
+    bucket holding the k-th copy. A second pass ranks only the rows in or
+    before that bucket, in a window partitioned by (group, bucket): buckets are
+    uniform in size, so the ranking is spread evenly over tasks. With
+    ``drawn_only`` the rows that are not drawn are dropped on the way.
     """
     group_cols = list(group_cols)
     w = F.col(weight)
+    if prefix_len is None:
+        largest = quotas.agg(F.max("n")).first()[0] or 0
+        prefix_len = bucket_digits(int(largest))
     bucketed = rows.withColumn("__bucket", F.substring(F.col(order_col), 1, prefix_len))
     hist = bucketed.groupBy(*group_cols, "__bucket").agg(F.sum(weight).alias("__bw"))
     upto = F.sum("__bw").over(Window.partitionBy(*group_cols).orderBy("__bucket"))
+    hist = hist.withColumn("__upto", upto).withColumn("__start", F.col("__upto") - F.col("__bw"))
     edges = (
-        hist.withColumn("__upto", upto)
-        .join(F.broadcast(quotas.select(*group_cols, "k")), group_cols)
-        .where((F.col("__upto") - F.col("__bw") < F.col("k")) & (F.col("__upto") >= F.col("k")))
-        .select(*group_cols, F.col("__bucket").alias("__edge"), (F.col("__upto") - F.col("__bw")).alias("__before"), "k")
+        hist.join(F.broadcast(quotas.select(*group_cols, "k")), group_cols)
+        .where((F.col("__start") < F.col("k")) & (F.col("__upto") >= F.col("k")))
+        .select(*group_cols, F.col("__bucket").alias("__edge"), "k")
     )
-    tagged = bucketed.join(F.broadcast(edges), group_cols, "left")
-    settled = tagged.where(F.col("__edge").isNull() | (F.col("__bucket") != F.col("__edge"))).withColumn(
-        "drawn", F.when(F.col("__bucket") < F.col("__edge"), w).otherwise(F.lit(0)).cast("long")
+    # Copies before each boundary bucket come from the histogram, not from a ranking.
+    offsets = (
+        hist.join(F.broadcast(edges), group_cols)
+        .where(F.col("__bucket") == F.col("__edge"))
+        .select(*group_cols, F.col("__start").alias("__before"), "__edge", "k")
     )
-    ordered = Window.partitionBy(*group_cols).orderBy(order_col, *RATING_COLUMNS).rowsBetween(
+    tagged = bucketed.join(F.broadcast(offsets), group_cols, "left")
+    in_run = Window.partitionBy(*group_cols, "__bucket").orderBy(order_col, *RATING_COLUMNS).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    boundary = (
-        tagged.where(F.col("__bucket") == F.col("__edge"))
-        .withColumn("__cum", F.col("__before") + F.sum(weight).over(ordered))
-        .withColumn("drawn", F.greatest(F.lit(0), F.least(w, F.col("k") - (F.col("__cum") - w))).cast("long"))
-        .drop("__cum")
+    at_edge = F.greatest(F.lit(0), F.least(w, F.col("k") - (F.col("__before") + F.sum(weight).over(in_run) - w)))
+    candidates = (
+        tagged.where(F.col("__bucket") <= F.col("__edge"))
+        .withColumn("drawn", F.when(F.col("__bucket") < F.col("__edge"), w).otherwise(at_edge).cast("long"))
+        .drop("__bucket", "__edge", "__before", "k")
+    )
+    if drawn_only:
+        return candidates.where(F.col("drawn") > 0)
+    rest = (
+        tagged.where(F.col("__edge").isNull() | (F.col("__bucket") > F.col("__edge")))
+        .withColumn("drawn", F.lit(0).cast("long"))
+        .drop("__bucket", "__edge", "__before", "k")
     )
-    return settled.unionByName(boundary).drop("__bucket", "__edge", "__before", "k")
+    return candidates.unionByName(rest)
 
 
 def stratified_holdout(
@@ -174,7 +208,7 @@ def stratified_holdout(
 
 def resample_ids(spark, times: int) -> DataFrame:
     """The resample numbers 1..times as a small table."""
-    return spark.range(1, times + 1).select(F.col("id").cast("int").alias("resample"))
+    return spark.range(1, times + 1, 1, numPartitions=1).select(F.col("id").cast("int").alias("resample"))
 
 
 def stratified_resamples(
@@ -196,14 +230,15 @@ def stratified_resamples(
     cuts = cut_values(rating_cuts(train, weight))
     ids = F.broadcast(resample_ids(spark, times))
     base = train.select(*RATING_COLUMNS, F.col(weight).alias("w")).withColumn("stratum", stratum(cuts))
-    rows = base.crossJoin(ids).withColumn(
-        "__key", draw_key(F.concat(F.lit(f"{seed}:"), F.col("resample").cast("string"), F.lit(":")), row_text())
-    )
+    texted = base.withColumn("__text", row_text())
+    rows = texted.crossJoin(ids).withColumn(
+        "__key", draw_key(F.concat(F.lit(f"{seed}:"), F.col("resample").cast("string"), F.lit(":")), F.col("__text"))
+    ).drop("__text")
     quotas = (
         base.groupBy("stratum").agg(F.sum("w").alias("n")).crossJoin(ids).withColumn("k", quota(F.col("n"), p))
     )
-    drawn = draw_first(rows, ["resample", "stratum"], "__key", "w", quotas)
-    return drawn.where(F.col("drawn") > 0).select("resample", *RATING_COLUMNS, F.col("drawn").alias("n_drawn"))
+    drawn = draw_first(rows, ["resample", "stratum"], "__key", "w", quotas, drawn_only=True)
+    return drawn.select("resample", *RATING_COLUMNS, F.col("drawn").alias("n_drawn"))
 
 
 def training_sides(train: DataFrame, draws: DataFrame, ids: DataFrame, weight: str = "w") -> DataFrame:
@@ -219,3 +254,12 @@ def training_sides(train: DataFrame, draws: DataFrame, ids: DataFrame, weight: s
         *RATING_COLUMNS, (-F.col("n_drawn")).alias("w"), "resample"
     )
     return plus.unionByName(minus)
+
+
+def compact_signed(rows: DataFrame, weight: str = "w") -> DataFrame:
+    """Net positive multiplicities of signed compact rows (rows whose copies cancel disappear)."""
+    return (
+        rows.groupBy(*RATING_COLUMNS)
+        .agg(F.sum(weight).alias(weight))
+        .where(F.col(weight) > 0)
+    )

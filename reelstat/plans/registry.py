@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.plans import exploration, ingestion, modeling
+from reelstat.plans import evaluation, exploration, ingestion, modeling, tuning
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -64,4 +64,28 @@ QUERIES: dict[str, Query] = {
     "training_rmse": modeling.training_rmse,
     "holdout_evaluation": modeling.holdout_evaluation,
     "holdout_error_by_genre": modeling.holdout_error_by_genre,
+    # resampled evaluation
+    "stratified_resamples": evaluation.stratified_resamples,
+    "resample_rmse": evaluation.resample_rmse,
+    "resample_rmse_held_out": evaluation.resample_rmse_held_out,
+    "preset_lambdas_resample_rmse": evaluation.preset_lambdas_resample_rmse,
+    "mean_resample_rmse": evaluation.mean_resample_rmse,
+    # preference model
+    "group_residual_stats": evaluation.group_residual_stats,
+    "user_year_residual_stats": evaluation.user_year_residual_stats,
+    "genre_baseline": evaluation.genre_baseline,
+    "user_genre_preference": evaluation.user_genre_preference,
+    "user_year_preference": evaluation.user_year_preference,
+    "predict_preferences": evaluation.predict_preferences,
+    "preference_resample_rmse": evaluation.preference_resample_rmse,
+    # sweeps and tuning runs
+    "lambda_sweep": tuning.lambda_sweep,
+    "best_shared_lambda": tuning.best_shared_lambda,
+    "multi_lambda_sweep": tuning.multi_lambda_sweep,
+    "modified_tuning_run": tuning.modified_tuning_run,
+    "tune_additive": tuning.tune_additive,
+    "simplified_tuning_run": tuning.simplified_tuning_run,
+    "preference_sweep": tuning.preference_sweep,
+    "tune_preferences": tuning.tune_preferences,
+    "original_tuning_run": tuning.original_tuning_run,
 }
