@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.plans import evaluation, exploration, ingestion, modeling, tuning
+from reelstat.plans import evaluation, exploration, ingestion, modeling, streams, tuning
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -88,4 +88,8 @@ QUERIES: dict[str, Query] = {
     "preference_sweep": tuning.preference_sweep,
     "tune_preferences": tuning.tune_preferences,
     "original_tuning_run": tuning.original_tuning_run,
+    # streaming
+    "stream_genre_profile": streams.stream_genre_profile,
+    "stream_daily_rating_counts": streams.stream_daily_rating_counts,
+    "stream_user_activity": streams.stream_user_activity,
 }
