@@ -118,16 +118,28 @@ def predict_preferences(
     lambda_user: float = LAMBDA_USER,
     persist: Persist = _no_persist,
     name: str = "pref_fit",
+    fill_missing: bool = False,
 ) -> DataFrame:
-    """Unclamped predictions for ``rows``; rows missing any of the three effects are dropped."""
+    """Unclamped predictions for ``rows``.
+
+    By default rows missing any of the three effects are dropped. With
+    ``fill_missing`` every row is kept: a missing effect counts as 0, which is
+    what each shrunk effect equals with no fitting rows (``0 / (0 + lambda)``),
+    and the boolean column ``fallback`` marks rows that needed it.
+    """
     movie_b = persist(f"{name}_movie_b", movie_effect(stats, lambda_data))
     genre_b = persist(f"{name}_genre_b", user_genre_preference(stats, lambda_data, lambda_user))
     relyr_b = persist(f"{name}_relyr_b", user_year_preference(stats, lambda_user))
+    how = "left" if fill_missing else "inner"
     enriched = join_on(rows, keys.select("movie_id", "genres", "release_year"), ["movie_id"], "left")
-    scored = join_on(enriched, movie_b, ["movie_id"])
-    scored = join_on(scored, genre_b, ["user_id", "genres"], null_safe=["genres"])
-    scored = join_on(scored, relyr_b, ["user_id", "release_year"], null_safe=["release_year"])
-    pred = F.lit(stats.mu) + F.col("movie_b") + F.col("genre_b") + F.col("relyr_b")
+    scored = join_on(enriched, movie_b, ["movie_id"], how)
+    scored = join_on(scored, genre_b, ["user_id", "genres"], how, null_safe=["genres"])
+    scored = join_on(scored, relyr_b, ["user_id", "release_year"], how, null_safe=["release_year"])
+    terms = [F.col(c) for c in ("movie_b", "genre_b", "relyr_b")]
+    if fill_missing:
+        scored = scored.withColumn("fallback", terms[0].isNull() | terms[1].isNull() | terms[2].isNull())
+        terms = [F.coalesce(t, F.lit(0.0)) for t in terms]
+    pred = F.lit(stats.mu) + terms[0] + terms[1] + terms[2]
     return scored.withColumn("prediction", pred).drop("movie_b", "genre_b", "relyr_b")
 
 

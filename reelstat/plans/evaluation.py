@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.functions.columns import clamp
 from reelstat.operators import additive, preference, splits
 from reelstat.operators.common import expand_copies
 from reelstat.plans.workspace import RATING_COLUMNS, Workspace, workspace
@@ -153,3 +154,35 @@ def preference_resample_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, data_dir)
     pred = _preference_predictions(ws, preference.LAMBDA_DATA, preference.LAMBDA_USER, "pref_fit")
     return additive.error_summary(pred, ["resample"]).select("resample", "rmse", "n_scored")
+
+
+def preference_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The preference model fitted on the whole training split and scored on the untouched hold-out.
+
+    This is the fair counterpart of the resampled preference RMSE, whose test
+    sides mostly overlap the fitting rows. Every hold-out row is scored: a
+    user-genre or user-year pair the user never rated in training gets the
+    zero preference its shrinkage implies, and ``n_fallback`` counts those
+    rows. ``clamped_rmse`` clips predictions to the rating scale as the
+    additive model does, for a like-for-like comparison.
+    """
+    ws = workspace(spark, data_dir)
+
+    def build():
+        stats = preference.residual_stats(ws.train(), ws.keys(), ws.mu(), persist=ws.persist, name="pref_train")
+        scored = preference.predict_preferences(
+            ws.validation(), ws.keys(), stats, persist=ws.persist, name="pref_train_fit", fill_missing=True
+        )
+        w = F.col("w")
+        err = F.col("rating") - F.col("prediction")
+        clamped_err = F.col("rating") - clamp(F.col("prediction"), additive.RATING_MIN, additive.RATING_MAX)
+        row = scored.agg(
+            F.sqrt(F.sum(w * err * err) / F.sum(w)).alias("rmse"),
+            F.sqrt(F.sum(w * clamped_err * clamped_err) / F.sum(w)).alias("clamped_rmse"),
+            (F.sum(w * err) / F.sum(w)).alias("mean_error"),
+            F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("n_scored"),
+            F.coalesce(F.sum(F.when(F.col("fallback"), w).otherwise(0)), F.lit(0)).cast("long").alias("n_fallback"),
+        )
+        return ws.persist("preference_holdout_evaluation", row)
+
+    return ws._once("preference_holdout_evaluation", build)

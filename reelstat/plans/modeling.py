@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators import additive, splits
@@ -113,3 +113,46 @@ def holdout_error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, data_dir)
     scored = join_on(_scored_validation(spark, data_dir), ws.keys().select("movie_id", "genres"), ["movie_id"], "left")
     return additive.error_summary(scored, ["genres"]).select("genres", "rmse", "mean_error", "n_scored")
+
+
+def power_of_two(k: Column) -> Column:
+    """``2^k`` as a long (exact for ``0 <= k < 63``)."""
+    return F.pow(F.lit(2.0), k).cast("long")
+
+
+def activity_band(n: Column) -> Column:
+    """``k`` with ``2^k <= n < 2^(k+1)`` for a positive count ``n`` (corrected for rounding in log2)."""
+    k = F.floor(F.log2(n)).cast("int")
+    return F.when(power_of_two(k + 1) <= n, k + 1).when(power_of_two(k) > n, k - 1).otherwise(k)
+
+
+def holdout_error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE of the additive model by how many training ratings the user has.
+
+    Users fall into doubling bands of training ratings (1, 2-3, 4-7, ...), which
+    shows whether the error comes from thinly observed users, where the shrunk
+    user effect carries little information. The hold-out error is summed per
+    user first and the training counts are counted per user, so the band step
+    joins two user-sized tables rather than rating rows.
+    """
+    ws = workspace(spark, data_dir)
+    w = F.col("w")
+    err = F.col("rating") - F.col("prediction")
+    per_user = _scored_validation(spark, data_dir).groupBy("user_id").agg(
+        F.sum(w * err * err).alias("sse"), F.sum(w * err).alias("se"), F.sum(w).alias("n")
+    )
+    train_n = ws.train().groupBy("user_id").agg(F.sum(w).cast("long").alias("n_train"))
+    banded = join_on(per_user, train_n, ["user_id"]).withColumn("band", activity_band(F.col("n_train")))
+    return banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.sum("n").cast("long").alias("n_scored"),
+        F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse"),
+        (F.sum("se") / F.sum("n")).alias("mean_error"),
+    ).select(
+        power_of_two(F.col("band")).alias("min_train_ratings"),
+        (power_of_two(F.col("band") + 1) - 1).alias("max_train_ratings"),
+        "n_users",
+        "n_scored",
+        "rmse",
+        "mean_error",
+    )

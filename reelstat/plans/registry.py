@@ -64,6 +64,7 @@ QUERIES: dict[str, Query] = {
     "training_rmse": modeling.training_rmse,
     "holdout_evaluation": modeling.holdout_evaluation,
     "holdout_error_by_genre": modeling.holdout_error_by_genre,
+    "holdout_error_by_user_activity": modeling.holdout_error_by_user_activity,
     # resampled evaluation
     "stratified_resamples": evaluation.stratified_resamples,
     "resample_rmse": evaluation.resample_rmse,
@@ -78,6 +79,7 @@ QUERIES: dict[str, Query] = {
     "user_year_preference": evaluation.user_year_preference,
     "predict_preferences": evaluation.predict_preferences,
     "preference_resample_rmse": evaluation.preference_resample_rmse,
+    "preference_holdout_evaluation": evaluation.preference_holdout_evaluation,
     # sweeps and tuning runs
     "lambda_sweep": tuning.lambda_sweep,
     "best_shared_lambda": tuning.best_shared_lambda,
