@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -20,7 +20,7 @@ BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 #: Words and pieces that a worker remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 
 def byte_characters() -> list[str]:
@@ -52,7 +52,7 @@ class WordEncoder:
         found = self._known.get(piece)
         if found is None:
             mapped = piece.encode("utf-8", "replace").decode("latin-1").translate(self._characters)
-            found = np.array([t.id for t in self._tokenize(mapped)], "<u4").tobytes()
+            found = array("I", [t.id for t in self._tokenize(mapped)]).tobytes()
             self._known[piece] = found
         return found
 
