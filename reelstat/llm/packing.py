@@ -1,8 +1,8 @@
 """Packing of tokenized documents into training sequences with bounded-space best fit.
 
 Each task keeps a fixed number of open windows. A document's ids fill whole windows first; the rest goes to the
-open window that it fills best. When none has room, the fullest window is closed and a new one opened. The
-windows still open at the end of all tasks are then merged with each other in the same way.
+open window that it fills best. When none has room, the fullest window is closed, after a part of the document
+if more than a 64th of it would stay empty, and a new one opened. The windows still open at the end of all tasks are then merged with each other in the same way.
 """
 
 from __future__ import annotations
@@ -34,20 +34,27 @@ class Windows:
         self._next += 1
         return self._next
 
-    def place(self, length: int) -> tuple[int, int]:
-        """The sequence and the offset in it for a piece of at most ``size`` ids."""
+    def place(self, length: int, least: int = 0) -> list[tuple[int, int, int]]:
+        """Sequence, offset and length of each part of a piece of at most ``size`` ids.
+
+        With ``least``, a window that is closed with that much room first takes a part of the piece.
+        """
         room = [(self.size - f, w) for w, f in self.fill.items() if f + length <= self.size]
         if room:
             window = min(room)[1]
+        elif len(self.fill) == self.count:
+            fullest = max(self.fill, key=self.fill.get)
+            filled = self.fill.pop(fullest)
+            if least and self.size - filled >= least:
+                return [(fullest, filled, self.size - filled), *self.place(length - self.size + filled, least)]
+            window = self.fresh()
         else:
-            if len(self.fill) == self.count:
-                del self.fill[max(self.fill, key=self.fill.get)]
             window = self.fresh()
         offset = self.fill.get(window, 0)
         self.fill[window] = offset + length
         if self.fill[window] == self.size:
             del self.fill[window]
-        return window, offset
+        return [(window, offset, length)]
 
 
 def padded_length(filled, size: int):
@@ -79,11 +86,12 @@ def pack_documents(
                 for doc, ids in zip(part.column(0).to_pylist(), encoder(tokenizer).encode(part.column(1).to_pylist())):
                     ids += end
                     total = len(ids) // 4
-                    for start in range(0, total, size):
-                        length = min(size, total - start)
-                        window, offset = windows.place(length)
+                    places = (p for at in range(0, total, size) for p in windows.place(min(size, total - at), size // 64))
+                    start = 0
+                    for window, offset, length in places:
                         piece = (doc, start, length, ids[4 * start : 4 * (start + length)], total, window, offset)
                         waiting.setdefault(window, []).append(piece)
+                        start += length
                 for window in waiting.keys() - windows.fill.keys():
                     done += [(*p, False) for p in waiting.pop(window)]
                 yield rows(done)
@@ -92,7 +100,7 @@ def pack_documents(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(size, open_windows)
         for batch in batches:
-            placed = [(w, *windows.place(n)) for w, n in zip(*(c.to_pylist() for c in batch.columns))]
+            placed = [(w, *windows.place(n)[0][:2]) for w, n in zip(*(c.to_pylist() for c in batch.columns))]
             yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*placed) if placed else ([], [], []))], names=["old", "new", "shift"])
 
     spark = docs.sparkSession

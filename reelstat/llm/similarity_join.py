@@ -27,7 +27,7 @@ COUNTER_BITS = 20
 #: Groups of one n-gram that are paired directly.
 PAIRED = 40
 #: Classes of a cluster that one task holds of either side.
-BLOCK = 1000
+BLOCK = 500
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:

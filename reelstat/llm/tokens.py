@@ -1,6 +1,7 @@
 """Token ids of whole texts with the `tokenizers` library, each distinct word encoded once.
 
-Byte-level BPE never joins two words that white space separates, so a text's ids are its words' ids in a row.
+Byte-level BPE never joins two words that white space separates, nor letters and the mark after them, so a
+text's ids are its words' ids in a row.
 A worker remembers the ids of the words it has met, up to a limit that bounds its memory.
 """
 
@@ -18,7 +19,8 @@ from tokenizers import Tokenizer
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode's white space.
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+#: A run of Latin letters ends at white space or one of these marks; any other word reaches to the next white space.
+WORD = re.compile(rf"[{SPACES}]*(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[{SPACES}.,;:!?*$%&#|)]|\Z)|[^{SPACES}]+)|[{SPACES}]+")
 #: Words and pieces that a worker remembers at most.
 REMEMBERED = 700_000
 
