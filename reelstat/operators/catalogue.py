@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.common import join_on
 
+# A decimal number; letters that mark a type or a base in some languages do not count.
+NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+
 MOVIE_COLUMNS = ["movie_id", "title", "genres"]
 
 
@@ -21,8 +24,9 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "[\r\n]+$", "")
     parts = F.split(text, "::", 3)
-    number = F.get(parts, 0).try_cast("double")
-    whole = number.isNotNull() & ~F.isnan(number) & (number == F.floor(number))
+    written = F.get(parts, 0)
+    number = F.when(written.rlike(NUMBER), written.try_cast("decimal(38,9)"))
+    whole = F.coalesce(number == F.floor(number), F.lit(False))
     return (
         lines.select("line_no", text.alias("text"), parts.alias("parts"), number.alias("number"), whole.alias("whole"))
         .where(F.col("text") != "")

@@ -15,6 +15,9 @@ END_SECOND = 1_262_304_000
 # Order of the checks; a rejected line reports the first one it fails.
 LINE_REASONS = ["empty", "field_count", "bad_user", "bad_movie", "bad_rating", "bad_time"]
 
+# The whole text is ASCII digits; unlike $, \z does not pass over a final line break.
+DIGITS = r"\A[0-9]+\z"
+
 LOADED_COLUMNS = ["file_name", "line_no", "user_id", "movie_id", "rating", "rated_at"]
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -27,7 +30,7 @@ def _field(fields: Column, i: int) -> Column:
 def _positive_long(text: Column) -> Column:
     """A positive 64-bit id written as ASCII digits only; NULL otherwise."""
     value = text.try_cast("long")
-    return F.when(text.rlike("^[0-9]+$") & (value >= 1), value)
+    return F.when(text.rlike(DIGITS) & (value >= 1), value)
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -45,10 +48,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     user_id = _positive_long(u)
     movie_id = _positive_long(m)
     rating_num = r.try_cast("double")
-    rating = F.when(r.rlike(r"^[0-9]+(\.[0-9]+)?$") & rating_num.isin(HALF_STARS), rating_num)
+    rating = F.when(r.rlike(r"\A[0-9]+(\.[0-9]+)?\z") & rating_num.isin(HALF_STARS), rating_num)
     seconds = t.try_cast("long")
     rated_at = F.when(
-        t.rlike("^[0-9]+$") & (seconds >= FIRST_SECOND) & (seconds < END_SECOND), F.timestamp_seconds(seconds)
+        t.rlike(DIGITS) & (seconds >= FIRST_SECOND) & (seconds < END_SECOND), F.timestamp_seconds(seconds)
     )
     reason = (
         F.when(stripped == "", F.lit("empty"))
@@ -83,12 +86,18 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def append_new_ratings(log: DataFrame, loaded: DataFrame) -> DataFrame:
     """The log plus one copy of each loaded rating row it does not hold yet.
 
-    Rows are compared on all four columns, NULL equal to NULL. Both sides are
-    reduced to distinct rows first (a map-side combined aggregate), so a row
-    repeated very often in the log costs one comparison, not many. Running
-    the merge again on its result adds nothing.
+    Running the merge again on its result adds nothing.
+    """
+    return log.select(*RATING_COLUMNS).unionByName(missing_ratings(log, loaded))
+
+
+def missing_ratings(log: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One copy of each loaded rating row that the log lacks.
+
+    Rows are compared on all four columns, NULL equal to NULL. The log is
+    first reduced to the rows that the new ones hold too, so a small load
+    neither sorts nor aggregates the whole log.
     """
     fresh = loaded.select(*RATING_COLUMNS).distinct()
-    held = log.select(*RATING_COLUMNS).distinct()
-    missing = join_on(fresh, held, RATING_COLUMNS, "left_anti", null_safe=RATING_COLUMNS)
-    return log.select(*RATING_COLUMNS).unionByName(missing)
+    held = join_on(log.select(*RATING_COLUMNS), fresh, RATING_COLUMNS, "left_semi", null_safe=RATING_COLUMNS)
+    return join_on(fresh, held.distinct(), RATING_COLUMNS, "left_anti", null_safe=RATING_COLUMNS)

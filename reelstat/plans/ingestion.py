@@ -58,10 +58,13 @@ def movie_catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating log after merging in the newly landed valid ratings it does not already hold."""
+    """The rating log after merging in the newly landed valid ratings it does not already hold.
+
+    Only the added rows are written, as a further part of the log.
+    """
     ws = workspace(spark, data_dir)
-    merged = ingest.append_new_ratings(ws.ratings(), load_ratings(spark, data_dir))
-    return ws.persist("rating_log", merged)
+    added = ws.persist("added_ratings", ingest.missing_ratings(ws.ratings(), load_ratings(spark, data_dir)))
+    return ws.ratings().unionByName(added)
 
 
 def score_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,8 @@ QUERIES: dict[str, Query] = {
     "holdout_evaluation": modeling.holdout_evaluation,
     "holdout_error_by_genre": modeling.holdout_error_by_genre,
     "holdout_error_by_user_activity": modeling.holdout_error_by_user_activity,
+    "yearly_backtest": modeling.yearly_backtest,
+    "recommend_movies": modeling.recommend_movies,
     # resampled evaluation
     "stratified_resamples": evaluation.stratified_resamples,
     "resample_rmse": evaluation.resample_rmse,

@@ -14,8 +14,8 @@ movie_split2 AS (
 ),
 parsed_movies AS (
     SELECT line_no,
-           CASE WHEN TRY_CAST(id_text AS DOUBLE) = floor(TRY_CAST(id_text AS DOUBLE)) AND NOT isnan(TRY_CAST(id_text AS DOUBLE))
-                THEN TRY_CAST(TRY_CAST(id_text AS DOUBLE) AS BIGINT) END AS movie_id,
+           CASE WHEN TRY_CAST(id_text AS DECIMAL(38, 9)) = floor(TRY_CAST(id_text AS DECIMAL(38, 9)))
+                THEN TRY_CAST(TRY_CAST(id_text AS DECIMAL(38, 9)) AS BIGINT) END AS movie_id,
            CASE WHEN rest IS NULL THEN ''
                 WHEN instr(rest, '::') = 0 THEN rest
                 ELSE substr(rest, 1, instr(rest, '::') - 1) END AS title,

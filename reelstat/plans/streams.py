@@ -16,7 +16,7 @@ def _paths(ws, name: str) -> jobs.StreamPaths:
 
 
 def _ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.rating_stream(spark, os.path.join(data_dir, "ratings*.parquet"), base_path=data_dir)
+    return jobs.rating_stream(spark, os.path.join(data_dir, "{ratings}.parquet"), base_path=data_dir)
 
 
 def stream_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:

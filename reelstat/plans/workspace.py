@@ -106,13 +106,26 @@ class Workspace:
         )
 
 
-_WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES: dict[tuple, Workspace] = {}
 _LOCK = threading.Lock()
 
 
+def source_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Size, file count and time of change of the source tables; differs once a table is replaced or grows."""
+    found = []
+    for name in ("ratings", "movies", "rating_lines", "movie_lines"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(str(data_dir), name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            content = files.getContentSummary(path)
+            changed = files.getFileStatus(path).getModificationTime()
+            found.append((name, content.getLength(), content.getFileCount(), changed))
+    return tuple(found)
+
+
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """The workspace of ``data_dir`` in this Spark application (created on first use)."""
-    key = (spark.sparkContext.applicationId, str(data_dir).rstrip("/"))
+    """The workspace of ``data_dir`` as it is now, in this Spark application (created on first use)."""
+    key = (spark.sparkContext.applicationId, str(data_dir).rstrip("/"), source_state(spark, data_dir))
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None or ws.spark is not spark:

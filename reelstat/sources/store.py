@@ -10,12 +10,13 @@ real size of small tables so that it can broadcast them when they fit under
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 class TableStore:
-    """Writes named tables under one folder; every name is written at most once."""
+    """Writes named tables under one folder; saving a name again writes a new version and leaves the old one readable."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -29,8 +30,8 @@ class TableStore:
 
     def save(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return the table read back."""
-        path = self.path(name)
-        writer = df.write.mode("overwrite")
+        path = f"{self.path(name)}/{uuid.uuid4().hex[:12]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
