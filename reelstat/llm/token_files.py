@@ -1,8 +1,9 @@
 """Token ids of a corpus as Arrow files of equal-length sequences with masks.
 
 Documents are dealt to files by ranges of their id. Each file holds record batches whose columns `ids`
-(fixed-size list of unsigned 32-bit integers) and `mask` (fixed-size list of bytes, 0 where padded) have no
-offsets: sequence i of a memory-mapped file is a slice of one buffer, read without copying. A second file
+(fixed-size list of unsigned integers, of 16 bits if the vocabulary allows) and `mask` (fixed-size list of
+booleans, false where padded) have no offsets: sequence i of a memory-mapped file is a slice of one buffer, read
+without copying. A second file
 beside it lists where each document starts.
 """
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reelstat.llm.common import Run, same_text, small_batches
 from reelstat.llm.tokens import encoder
@@ -23,8 +25,9 @@ from reelstat.llm.tokens import encoder
 FILES = "file string, documents_file string, first_id bigint, n_documents bigint, n_tokens bigint"
 
 
-def sequence_schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def sequence_schema(length: int, vocabulary: int) -> pa.Schema:
+    kind = pa.uint16() if vocabulary <= 1 << 16 else pa.uint32()
+    return pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 def read_sequences(file: pa.NativeFile | str) -> pa.ipc.RecordBatchFileReader:
@@ -32,19 +35,20 @@ def read_sequences(file: pa.NativeFile | str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(file) if isinstance(file, str) else file)
 
 
-def sequence(reader: pa.ipc.RecordBatchFileReader, number: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence(reader: pa.ipc.RecordBatchFileReader, number: int, rows: int) -> tuple[np.ndarray, pa.BooleanArray]:
     """Ids and mask of one sequence; all batches but the last hold ``rows`` sequences."""
     batch, row = reader.get_batch(number // rows), number % rows
     length = batch.schema.field("ids").type.list_size
     at = slice((batch.column(0).offset + row) * length, (batch.column(0).offset + row + 1) * length)
-    return tuple(batch.column(c).values.to_numpy(zero_copy_only=True)[at] for c in (0, 1))
+    return batch.column(0).values[at].to_numpy(zero_copy_only=True), batch.column(1).values[at]
 
 
 class _Writer:
     """Cuts a stream of ids into sequences and writes full batches of them."""
 
-    def __init__(self, target: fs.FileSystem, path: str, length: int, rows: int):
-        self.schema, self.length, self.size = sequence_schema(length), length, length * rows
+    def __init__(self, target: fs.FileSystem, path: str, schema: pa.Schema, rows: int):
+        self.schema, self.length = schema, schema.field("ids").type.list_size
+        self.size = self.length * rows
         self.stream = target.open_output_stream(path)
         self.file = pa.ipc.new_file(self.stream, self.schema)
         self.waiting: list[np.ndarray] = []
@@ -62,10 +66,10 @@ class _Writer:
 
     def _write(self, ids: np.ndarray) -> None:
         padded = -(-len(ids) // self.length) * self.length
-        mask = np.zeros(padded, np.uint8)
-        mask[: len(ids)] = 1
+        mask = np.arange(padded) < len(ids)
         ids = np.concatenate([ids, np.zeros(padded - len(ids), np.uint32)])
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)]
+        flat = pa.array(ids.astype(self.schema.field("ids").type.value_type.to_pandas_dtype())), pa.array(mask)
+        columns = [pa.FixedSizeListArray.from_arrays(x, self.length) for x in flat]
         self.file.write_batch(pa.record_batch(columns, schema=self.schema))
 
     def close(self) -> None:
@@ -91,6 +95,8 @@ def write_token_files(
     twice writes other file names; only the files of the attempt that counted are listed.
     """
 
+    schema = sequence_schema(length, max(end_id + 1, Tokenizer.from_file(tokenizer).get_vocab_size()))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, base = fs.FileSystem.from_uri(folder) if "://" in folder or ":/" in folder else (fs.LocalFileSystem(), folder)
         path = f"{base}/{uuid.uuid4().hex}"
@@ -98,7 +104,7 @@ def write_token_files(
         for batch in batches:
             if writer is None and batch.num_rows:
                 target.create_dir(base, recursive=True)
-                writer = _Writer(target, f"{path}.arrow", length, rows)
+                writer = _Writer(target, f"{path}.arrow", schema, rows)
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 coded = encoder(tokenizer).encode(part.column(1).to_pylist())
@@ -140,8 +146,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     parts = [held[start[0] - at :]]
                     have = len(parts[0])
                     while have < n.sum():
-                        ids, mask = (c.flatten().to_numpy() for c in reader.get_batch(k).columns)
-                        parts.append(ids[mask.astype(bool)])
+                        ids, mask = (c.flatten().to_numpy(zero_copy_only=False) for c in reader.get_batch(k).columns)
+                        parts.append(ids[mask].astype(np.uint32))
                         have, k = have + len(parts[-1]), k + 1
                     held, at = np.concatenate(parts), start[0]
                     raw = [held[s : s + c].tobytes() for s, c in zip(start - at, n)]

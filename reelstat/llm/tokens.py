@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import regex
@@ -32,6 +33,20 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+class _Remembered(dict):
+    """Results of a function; all are forgotten once there are ``limit`` of them."""
+
+    def __init__(self, function: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self.function, self.limit = function, limit
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        self[key] = found = self.function(key)
+        return found
+
+
 class WordEncoder:
     """Encodes texts as the given tokenizer does; strings of special tokens count as ordinary text."""
 
@@ -46,31 +61,21 @@ class WordEncoder:
         self._tokenize = tokenizer.model.tokenize
         self._normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
         self._characters = dict(enumerate(byte_characters()))
-        self._limit = remembered
-        self._words: dict[str, bytes] = {}
-        self._known: dict[str, bytes] = {}
+        self._known = _Remembered(self._piece, remembered)
+        self._words = _Remembered(self._word, remembered)
 
     def _piece(self, piece: str) -> bytes:
-        found = self._known.get(piece)
-        if found is None:
-            mapped = piece.encode("utf-8", "replace").decode("latin-1").translate(self._characters)
-            found = array("I", [t.id for t in self._tokenize(mapped)]).tobytes()
-            self._known[piece] = found
-        return found
+        mapped = piece if piece.isascii() and piece.isalpha() else piece.encode("utf-8", "replace").decode("latin-1").translate(self._characters)
+        return array("I", [t.id for t in self._tokenize(mapped)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        normal = word if self._normal is None or word.isascii() and word.islower() else self._normal(word)
+        return b"".join(map(self._known.__getitem__, self._pieces(normal)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [WORD.findall(t) for t in texts]
-        new = set().union(*words).difference(self._words)
-        if len(self._words) + len(new) > self._limit:
-            self._words.clear()
-            new = set().union(*words)
-        if len(self._known) > self._limit:
-            self._known.clear()
-        for word in new:
-            normal = word if self._normal is None or word.isascii() and word.islower() else self._normal(word)
-            self._words[word] = b"".join(map(self._piece, self._pieces(normal)))
-        return [b"".join(map(self._words.__getitem__, w)) for w in words]
+        known = self._words.__getitem__
+        return [b"".join(map(known, WORD.findall(t))) for t in texts]
 
 
 @lru_cache(maxsize=1)
