@@ -23,7 +23,7 @@ SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: A run of Latin letters ends at white space or one of these marks; any other word reaches to the next white space.
 WORD = re.compile(rf"[{SPACES}]*(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[{SPACES}.,;:!?*$%&#|)]|\Z)|[^{SPACES}]+)|[{SPACES}]+")
 #: Words and pieces that a worker remembers at most.
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 
 
 def byte_characters() -> list[str]:
