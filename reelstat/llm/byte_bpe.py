@@ -108,12 +108,25 @@ def decode_column(docs: DataFrame, ranks_file: str, ids: str | Column) -> Column
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
 
+@lru_cache(maxsize=1)
+def _decimals() -> list[str]:
+    """The numbers of 16 bits in decimal, written once per worker."""
+    return [str(i) for i in range(1 << 16)]
+
+
+def decimal_text(ids: bytes) -> str:
+    """A row of unsigned 32-bit ids in decimal, joined by one space."""
+    numbers = np.frombuffer(ids, "<u4")
+    known = _decimals().__getitem__ if not len(numbers) or numbers.max() < 1 << 16 else str
+    return " ".join(map(known, numbers.tolist()))
+
+
 def decimal_ids(ids: str | Column) -> Column:
     """Ids in decimal, joined by one space."""
 
     @F.arrow_udf("string")
     def written(rows: pa.Array) -> pa.Array:
-        return pa.array([" ".join(map(str, np.frombuffer(x, "<u4").tolist())) for x in rows.to_pylist()], pa.string())
+        return pa.array([decimal_text(x) for x in rows.to_pylist()], pa.string())
 
     return written(F.col(ids) if isinstance(ids, str) else ids)
 

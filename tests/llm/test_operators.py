@@ -4,7 +4,6 @@ import math
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -243,4 +242,5 @@ def test_byte_bpe_round_trip(docs, none, texts):
         assert r["coded"]["ids"] == np.array(ids, "<u4").tobytes() and bytes(r["back"]) == text.encode()
         assert r["coded"]["offsets"] == (plain.decode_with_offsets(ids)[1] if ids else [])
     assert none.select(byte_bpe.encode_column(none, path)).count() == 0
-    assert os.path.exists(path) and zlib.crc32(b"") == 0
+    assert byte_bpe.decimal_text(np.array([7, 65535, 65536], "<u4").tobytes()) == "7 65535 65536"
+    assert byte_bpe.decimal_text(b"") == ""
