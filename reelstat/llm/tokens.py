@@ -22,8 +22,10 @@ BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: A run of Latin letters ends at white space or one of these marks; any other word reaches to the next white space.
 WORD = re.compile(rf"[{SPACES}]*(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[{SPACES}.,;:!?*$%&#|)]|\Z)|[^{SPACES}]+)|[{SPACES}]+")
-#: Words and pieces that a worker remembers at most.
-REMEMBERED = 400_000
+#: A worker remembers this many new words before it forgets the ones that it has not met again.
+REMEMBERED = 300_000
+#: Longer words are encoded each time, so that the memory of a worker stays bounded.
+LONGEST = 64
 
 
 def byte_characters() -> list[str]:
@@ -34,16 +36,21 @@ def byte_characters() -> list[str]:
 
 
 class _Remembered(dict):
-    """Results of a function; all are forgotten once there are ``limit`` of them."""
+    """Results of a function for the words met lately: of ``limit`` new ones and as many before them."""
 
     def __init__(self, function: Callable[[str], bytes], limit: int):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.older = function, limit, {}
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = found = self.function(key)
+        found = self.older.get(key)
+        if found is None:
+            found = self.function(key)
+        if len(key) <= LONGEST:
+            if len(self) >= self.limit:
+                self.older = dict(self)
+                self.clear()
+            self[key] = found
         return found
 
 
@@ -60,17 +67,24 @@ class WordEncoder:
         self._pieces = regex.compile(steps[0]["pattern"]["Regex"] if len(steps) == 2 else BYTE_LEVEL).findall
         self._tokenize = tokenizer.model.tokenize
         self._normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
+        printable = bytes(range(33, 127)).decode()
+        self._lowers = self._normal is not None and self._normal(printable) == printable.lower()
         self._characters = dict(enumerate(byte_characters()))
-        self._known = _Remembered(self._piece, remembered)
         self._words = _Remembered(self._word, remembered)
 
     def _piece(self, piece: str) -> bytes:
-        mapped = piece if piece.isascii() and piece.isalpha() else piece.encode("utf-8", "replace").decode("latin-1").translate(self._characters)
+        if piece.isascii() and piece.isprintable():  # only the space has another character
+            mapped = piece.replace(" ", self._characters[32])
+        else:
+            mapped = piece.encode("utf-8", "replace").decode("latin-1").translate(self._characters)
         return array("I", [t.id for t in self._tokenize(mapped)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        normal = word if self._normal is None or word.isascii() and word.islower() else self._normal(word)
-        return b"".join(map(self._known.__getitem__, self._pieces(normal)))
+        if self._lowers and word.isascii() and word.isprintable():
+            word = word.lower()
+        elif self._normal is not None:
+            word = self._normal(word)
+        return b"".join(map(self._piece, self._pieces(word)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
