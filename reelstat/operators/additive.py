@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import clamp as clamp_expr
@@ -91,6 +91,17 @@ def movie_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def totals_without(rows: DataFrame, taken: DataFrame, ids: DataFrame, by: str) -> DataFrame:
+    """``movie_totals`` of ``rows`` less the ``taken`` ones, for each value of ``by`` in ``ids``.
+
+    The rows are summed once and each value's taken rows subtracted, so no row is copied.
+    """
+    less = movie_totals(taken, [by]).select(by, "movie_id", *[(-F.col(c)).alias(c) for c in ("S", "Q", "N")])
+    every = movie_totals(rows).crossJoin(F.broadcast(ids.select(by)))
+    summed = every.unionByName(less).groupBy(by, "movie_id").agg(*[F.sum(c).alias(c) for c in ("S", "Q", "N")])
+    return summed.where(F.col("N") > 0)
+
+
 def global_mean(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean rating ``mu`` and row count ``n_train`` (per ``by`` group)."""
     w = F.col("w")
@@ -111,6 +122,7 @@ def fit_additive(
     by: Sequence[str] = (),
     mu: float | DataFrame | None = None,
     effect_rows: DataFrame | None = None,
+    totals: DataFrame | None = None,
     persist: Persist = _no_persist,
     name: str = "additive",
 ) -> AdditiveModel:
@@ -120,10 +132,11 @@ def fit_additive(
     lacks fall into the NULL groups. ``mu`` defaults to the weighted mean of
     ``rows``. The movie effect is fitted on ``rows``; the other three on
     ``effect_rows`` when given (rows without a movie effect are dropped),
-    otherwise on ``rows`` too.
+    otherwise on ``rows`` too. ``totals`` are the ``movie_totals`` of ``rows``
+    where the caller has them; with ``effect_rows`` the rows are then not read.
     """
     by = list(by)
-    totals = movie_totals(rows, by)
+    totals = movie_totals(rows, by) if totals is None else totals
     if mu is None:
         mu = persist(
             f"{name}_mu",
@@ -177,6 +190,22 @@ def fit_additive(
     return AdditiveModel(tuple(by), mu_df, movie, genre, year, user, items, mu_value=float(mu))
 
 
+MODEL_TABLES = ("mu", "movie", "genre", "year", "user", "items")
+
+
+def save_model(model: AdditiveModel, path: str) -> None:
+    """Write the model's tables into the new folder ``path``, for later sessions."""
+    for name in MODEL_TABLES:
+        getattr(model, name).write.parquet(f"{path}/{name}")
+
+
+def load_model(spark: SparkSession, path: str) -> AdditiveModel:
+    """The model that ``save_model`` wrote to ``path``."""
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in MODEL_TABLES}
+    by = tuple(c for c in tables["mu"].columns if c not in ("mu", "n_train"))
+    return AdditiveModel(by, **tables)
+
+
 def predict(rows: DataFrame, model: AdditiveModel, clamp: bool = True) -> DataFrame:
     """Add ``prediction`` to rows that have every effect; rows lacking one are dropped.
 

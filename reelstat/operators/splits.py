@@ -104,6 +104,7 @@ def draw_first(
     quotas: DataFrame,
     prefix_len: int | None = None,
     drawn_only: bool = False,
+    persist: Persist = _no_persist,
 ) -> DataFrame:
     """Count, for each distinct row, how many of its copies are among the first k of its group.
 
@@ -113,10 +114,10 @@ def draw_first(
     Adds ``drawn``.
 
     A first pass counts copies per (group, digest prefix) and locates the
-    bucket holding the k-th copy. A second pass ranks only the rows in or
-    before that bucket, in a window partitioned by (group, bucket): buckets are
-    uniform in size, so the ranking is spread evenly over tasks. With
-    ``drawn_only`` the rows that are not drawn are dropped on the way.
+    bucket holding the k-th copy. A second pass takes earlier buckets whole
+    and ranks only the rows of that one bucket. With ``drawn_only`` the rows
+    that are not drawn are dropped on the way, and those that may be are
+    written before the ranking, so their digests are not computed again.
     """
     group_cols = list(group_cols)
     w = F.col(weight)
@@ -127,35 +128,26 @@ def draw_first(
     hist = bucketed.groupBy(*group_cols, "__bucket").agg(F.sum(weight).alias("__bw"))
     upto = F.sum("__bw").over(Window.partitionBy(*group_cols).orderBy("__bucket"))
     hist = hist.withColumn("__upto", upto).withColumn("__start", F.col("__upto") - F.col("__bw"))
+    # Copies before each boundary bucket come from the histogram, not from a ranking.
     edges = (
         hist.join(F.broadcast(quotas.select(*group_cols, "k")), group_cols)
         .where((F.col("__start") < F.col("k")) & (F.col("__upto") >= F.col("k")))
-        .select(*group_cols, F.col("__bucket").alias("__edge"), "k")
+        .select(*group_cols, F.col("__bucket").alias("__edge"), F.col("__start").alias("__before"), "k")
     )
-    # Copies before each boundary bucket come from the histogram, not from a ranking.
-    offsets = (
-        hist.join(F.broadcast(edges), group_cols)
-        .where(F.col("__bucket") == F.col("__edge"))
-        .select(*group_cols, F.col("__start").alias("__before"), "__edge", "k")
-    )
-    tagged = bucketed.join(F.broadcast(offsets), group_cols, "left")
-    in_run = Window.partitionBy(*group_cols, "__bucket").orderBy(order_col, *RATING_COLUMNS).rowsBetween(
+    bucket, edge = F.col("__bucket"), F.col("__edge")
+    tagged = bucketed.join(F.broadcast(edges), group_cols, "inner" if drawn_only else "left")
+    if drawn_only:
+        tagged = persist("draw_candidates", tagged.where(bucket <= edge))
+    in_run = Window.partitionBy(*group_cols).orderBy(order_col, *RATING_COLUMNS).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     at_edge = F.greatest(F.lit(0), F.least(w, F.col("k") - (F.col("__before") + F.sum(weight).over(in_run) - w)))
-    candidates = (
-        tagged.where(F.col("__bucket") <= F.col("__edge"))
-        .withColumn("drawn", F.when(F.col("__bucket") < F.col("__edge"), w).otherwise(at_edge).cast("long"))
-        .drop("__bucket", "__edge", "__before", "k")
-    )
-    if drawn_only:
-        return candidates.where(F.col("drawn") > 0)
-    rest = (
-        tagged.where(F.col("__edge").isNull() | (F.col("__bucket") > F.col("__edge")))
-        .withColumn("drawn", F.lit(0).cast("long"))
-        .drop("__bucket", "__edge", "__before", "k")
+    ranked = tagged.where(bucket == edge).withColumn("drawn", at_edge.cast("long"))
+    whole = tagged.where(edge.isNull() | (bucket != edge)).withColumn(
+        "drawn", F.when(bucket < edge, w).otherwise(F.lit(0)).cast("long")
     )
-    return candidates.unionByName(rest)
+    both = ranked.unionByName(whole).drop("__bucket", "__edge", "__before", "k")
+    return both.where(F.col("drawn") > 0) if drawn_only else both
 
 
 def stratified_holdout(
@@ -179,6 +171,7 @@ def stratified_holdout(
     rows = valid_compact.withColumn("stratum", stratum(cuts)).withColumn(
         "__key", draw_key(f"{seed}:{draw}:", row_text())
     )
+    rows = persist("holdout_keys", rows)  # three steps read the digests
     quotas = rows.groupBy("stratum").agg(F.sum("w").alias("n")).withColumn("k", quota(F.col("n"), p))
     drawn = persist("holdout_draw", draw_first(rows, ["stratum"], "__key", "w", quotas).drop("__key"))
 
@@ -217,6 +210,7 @@ def stratified_resamples(
     p: float = 0.1,
     seed: int = 25,
     weight: str = "w",
+    persist: Persist = _no_persist,
 ) -> DataFrame:
     """Independent stratified draws of ``train``, one per resample.
 
@@ -237,7 +231,7 @@ def stratified_resamples(
     quotas = (
         base.groupBy("stratum").agg(F.sum("w").alias("n")).crossJoin(ids).withColumn("k", quota(F.col("n"), p))
     )
-    drawn = draw_first(rows, ["resample", "stratum"], "__key", "w", quotas, drawn_only=True)
+    drawn = draw_first(rows, ["resample", "stratum"], "__key", "w", quotas, drawn_only=True, persist=persist)
     return drawn.select("resample", *RATING_COLUMNS, F.col("drawn").alias("n_drawn"))
 
 

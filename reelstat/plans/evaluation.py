@@ -42,13 +42,14 @@ def resample_scores(ws: Workspace, lambdas: additive.Lambdas, protocol: str, nam
     def build():
         ids = splits.resample_ids(ws.spark, RESAMPLES)
         draws = ws.resamples(RESAMPLES)
-        sides = splits.training_sides(ws.train(), draws, ids)
         tests = draws.select("resample", *RATING_COLUMNS, F.col("n_drawn").alias("w"))
         if protocol == "reference":
+            totals = additive.totals_without(ws.train(), tests, ids, "resample")
             model = additive.fit_additive(
-                sides, ws.keys(), lambdas, by=["resample"], mu=ws.mu(), effect_rows=tests, persist=ws.persist, name=name
+                tests, ws.keys(), lambdas, ["resample"], ws.mu(), effect_rows=tests, totals=totals, persist=ws.persist, name=name
             )
         else:
+            sides = splits.training_sides(ws.train(), draws, ids)
             model = additive.fit_additive(sides, ws.keys(), lambdas, by=["resample"], persist=ws.persist, name=name)
         scored = additive.predict(tests, model, clamp=True)
         result = additive.error_summary(scored, ["resample"]).select("resample", "rmse", "n_scored")

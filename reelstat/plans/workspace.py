@@ -102,7 +102,7 @@ class Workspace:
         """Drawn rows of ten stratified 10% resamples of the training split."""
         return self._once(
             f"resamples_{times}",
-            lambda: self.persist(f"resamples_{times}", splits.stratified_resamples(self.train(), times=times)),
+            lambda: self.persist(f"resamples_{times}", splits.stratified_resamples(self.train(), times=times, persist=self.persist)),
         )
 
 

@@ -6,8 +6,10 @@ from reelstat.sources.tables import (
     RATING_LINES_SCHEMA,
     RATINGS_SCHEMA,
     read_movie_lines,
+    read_movie_text,
     read_movies,
     read_rating_lines,
+    read_rating_text,
     read_ratings,
 )
 from reelstat.sources.store import TableStore
@@ -19,7 +21,9 @@ __all__ = [
     "RATINGS_SCHEMA",
     "TableStore",
     "read_movie_lines",
+    "read_movie_text",
     "read_movies",
     "read_rating_lines",
+    "read_rating_text",
     "read_ratings",
 ]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import is_valid_rating, utc_date
 from reelstat.operators import ingest
-from reelstat.sources.tables import RATING_LINES_SCHEMA, RATINGS_SCHEMA
+from reelstat.sources.tables import RATING_LINES_SCHEMA, RATINGS_SCHEMA, numbered, text_lines
 from reelstat.streaming import sinks
 
 
@@ -124,17 +124,21 @@ def user_activity_result(spark: SparkSession, paths: StreamPaths, active_min: in
     )
 
 
-def ingest_rating_files(spark: SparkSession, landing: str, paths: StreamPaths, max_files_per_trigger: int = 1) -> None:
+def ingest_rating_files(spark: SparkSession, landing: str, paths: StreamPaths, max_files_per_trigger: int = 1, text: bool = False) -> None:
     """Parse landed rating-line files as they arrive into a typed table and a quarantine.
 
     Each micro-batch parses its lines with the same rules as the batch loader
     and appends valid rows to ``paths.output`` and rejected lines, with their
     reason, to ``paths.quarantine``, both through the idempotent batch sink.
+    The files are parquet tables of lines or, with ``text``, plain text files.
     """
-    lines = read_stream(spark, landing, RATING_LINES_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    if text:
+        lines = text_lines(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(landing))
+    else:
+        lines = read_stream(spark, landing, RATING_LINES_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_rating_lines(batch).persist()
+        parsed = ingest.parse_rating_lines(numbered(batch)).persist()
         try:
             sinks.write_batch(ingest.loaded_ratings(parsed), batch_id, paths.output)
             sinks.write_batch(ingest.rejected_lines(parsed), batch_id, paths.quarantine)
