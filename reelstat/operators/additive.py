@@ -20,6 +20,7 @@ scoring read the rating rows again.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -40,12 +41,12 @@ def _no_persist(name: str, df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lambdas:
-    """Regularization of each effect."""
+    """Regularization of each effect: a number, or a column over the ``by`` columns of the fit."""
 
-    movie: float = 0.3
-    genre: float = 0.3
-    user: float = 0.3
-    year: float = 0.3
+    movie: float | Column = 0.3
+    genre: float | Column = 0.3
+    user: float | Column = 0.3
+    year: float | Column = 0.3
 
     @classmethod
     def shared(cls, lam: float) -> Lambdas:
@@ -206,6 +207,34 @@ def load_model(spark: SparkSession, path: str) -> AdditiveModel:
     return AdditiveModel(by, **tables)
 
 
+def publish_model(model: AdditiveModel, folder: str) -> None:
+    """Save the model as the newest version in ``folder``; versions before it stay."""
+    version = f"{folder.rstrip('/')}/{time.time_ns():020d}"
+    save_model(model, version)
+    spark = model.mu.sparkSession
+    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/versions")
+
+
+def published_model(spark: SparkSession, folder: str) -> AdditiveModel:
+    """The model that ``publish_model`` saved last; a version counts once all its tables are written."""
+    return load_model(spark, spark.read.parquet(f"{folder.rstrip('/')}/versions").agg(F.max("path")).first()[0])
+
+
+def model_values(model: AdditiveModel) -> DataFrame:
+    """A single model's values in one table: ``effect, group_key, value, n``; NULL groups keep a NULL key."""
+    values = model.mu.where("n_train > 0").select(
+        F.lit("mu").alias("effect"), F.lit(None).cast("string").alias("group_key"), F.col("mu").alias("value"), F.col("n_train").alias("n")
+    )
+    for effect, key, value in (
+        ("movie", "movie_id", "movie_b"), ("genre", "genres", "genre_b"), ("user", "user_id", "user_b"), ("year", "release_year", "relyr_b")
+    ):
+        table = getattr(model, effect)
+        values = values.unionByName(
+            table.select(F.lit(effect).alias("effect"), F.col(key).cast("string").alias("group_key"), F.col(value).alias("value"), "n")
+        )
+    return values
+
+
 def predict(rows: DataFrame, model: AdditiveModel, clamp: bool = True) -> DataFrame:
     """Add ``prediction`` to rows that have every effect; rows lacking one are dropped.
 

@@ -199,9 +199,9 @@ def stratified_holdout(
     )
 
 
-def resample_ids(spark, times: int) -> DataFrame:
-    """The resample numbers 1..times as a small table."""
-    return spark.range(1, times + 1, 1, numPartitions=1).select(F.col("id").cast("int").alias("resample"))
+def resample_ids(spark, times: int, first: int = 1) -> DataFrame:
+    """``times`` resample numbers from ``first`` on as a small table."""
+    return spark.range(first, first + times, 1, numPartitions=1).select(F.col("id").cast("int").alias("resample"))
 
 
 def stratified_resamples(
@@ -211,8 +211,9 @@ def stratified_resamples(
     seed: int = 25,
     weight: str = "w",
     persist: Persist = _no_persist,
+    first: int = 1,
 ) -> DataFrame:
-    """Independent stratified draws of ``train``, one per resample.
+    """Independent stratified draws of ``train``, one per resample; resamples are numbered from ``first``.
 
     Strata are cut from ``train``'s own ratings. For resample r, rows of a
     stratum are ordered by ``md5('<seed>:<r>:' || row text)`` and the first
@@ -222,7 +223,7 @@ def stratified_resamples(
     """
     spark = train.sparkSession
     cuts = cut_values(rating_cuts(train, weight))
-    ids = F.broadcast(resample_ids(spark, times))
+    ids = F.broadcast(resample_ids(spark, times, first))
     base = train.select(*RATING_COLUMNS, F.col(weight).alias("w")).withColumn("stratum", stratum(cuts))
     texted = base.withColumn("__text", row_text())
     rows = texted.crossJoin(ids).withColumn(

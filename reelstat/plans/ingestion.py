@@ -57,14 +57,18 @@ def movie_catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.catalogue_changes(ws.movies(), winners)
 
 
+def added_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newly landed valid ratings that the log lacks, written as a further part of it."""
+    ws = workspace(spark, data_dir)
+    return ws.persist("added_ratings", ingest.missing_ratings(ws.ratings(), load_ratings(spark, data_dir)))
+
+
 def append_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log after merging in the newly landed valid ratings it does not already hold.
 
     Only the added rows are written, as a further part of the log.
     """
-    ws = workspace(spark, data_dir)
-    added = ws.persist("added_ratings", ingest.missing_ratings(ws.ratings(), load_ratings(spark, data_dir)))
-    return ws.ratings().unionByName(added)
+    return workspace(spark, data_dir).ratings().unionByName(added_ratings(spark, data_dir))
 
 
 def score_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

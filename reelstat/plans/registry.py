@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.plans import evaluation, exploration, ingestion, modeling, streams, tuning
+from reelstat.plans import evaluation, exploration, ingestion, modeling, retraining, streams, tuning
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -67,6 +67,8 @@ QUERIES: dict[str, Query] = {
     "holdout_error_by_user_activity": modeling.holdout_error_by_user_activity,
     "yearly_backtest": modeling.yearly_backtest,
     "recommend_movies": modeling.recommend_movies,
+    "extra_effects_evaluation": retraining.extra_effects_evaluation,
+    "retrain_with_new_files": retraining.retrain_with_new_files,
     # resampled evaluation
     "stratified_resamples": evaluation.stratified_resamples,
     "resample_rmse": evaluation.resample_rmse,
@@ -88,6 +90,7 @@ QUERIES: dict[str, Query] = {
     "multi_lambda_sweep": tuning.multi_lambda_sweep,
     "modified_tuning_run": tuning.modified_tuning_run,
     "tune_additive": tuning.tune_additive,
+    "tune_separate_lambdas": tuning.tune_separate_lambdas,
     "simplified_tuning_run": tuning.simplified_tuning_run,
     "preference_sweep": tuning.preference_sweep,
     "tune_preferences": tuning.tune_preferences,

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import is_valid_rating, utc_date
-from reelstat.operators import ingest
+from reelstat.operators import additive, ingest
 from reelstat.sources.tables import RATING_LINES_SCHEMA, RATINGS_SCHEMA, numbered, text_lines
 from reelstat.streaming import sinks
 
@@ -148,6 +148,45 @@ def ingest_rating_files(spark: SparkSession, landing: str, paths: StreamPaths, m
     _run(lines, paths, handle, output_mode="append")
 
 
+def monitor_model(spark: SparkSession, landing: str, model: additive.AdditiveModel, paths: StreamPaths, max_files_per_trigger: int = 1) -> None:
+    """Keep the error of a fixed model on newly landed ratings current, by month of rating time.
+
+    Each micro-batch writes the sums of its own ratings per month, so a late rating still counts in its month and
+    neither the order nor the grouping of files matters. Rejected lines go to ``paths.quarantine``.
+    """
+    lines = read_stream(spark, landing, RATING_LINES_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = ingest.parse_rating_lines(batch).persist()
+        try:
+            sinks.write_batch(ingest.rejected_lines(parsed), batch_id, paths.quarantine)
+            loaded = ingest.loaded_ratings(parsed).select("user_id", "movie_id", "rating", F.trunc(utc_date("rated_at"), "month").alias("month"))
+            error = F.col("rating") - F.col("prediction")
+            scored = additive.predict(loaded, model).select("month", F.lit(0).alias("n_ratings"), F.lit(1).alias("n_scored"), error.alias("error"))
+            every = loaded.select("month", F.lit(1).alias("n_ratings"), F.lit(0).alias("n_scored"), F.lit(0.0).alias("error"))
+            sums = every.unionByName(scored).groupBy("month").agg(
+                F.sum("n_ratings").alias("n_ratings"), F.sum("n_scored").alias("n_scored"),
+                F.sum("error").alias("error"), F.sum(F.col("error") * F.col("error")).alias("squared_error"),
+            )
+            sinks.write_batch(sums, batch_id, paths.output)
+        finally:
+            parsed.unpersist()
+
+    _run(lines, paths, handle, output_mode="append")
+
+
+def monitored_errors(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Ratings, scored ratings, RMSE and mean error per month; the errors are NULL where nothing could be scored."""
+    schema = "month date, n_ratings bigint, n_scored bigint, error double, squared_error double, batch_id bigint"
+    months = sinks.read_all(spark, paths.output, schema).groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in ("n_ratings", "n_scored", "error", "squared_error")]
+    )
+    n = F.nullif(F.col("n_scored"), F.lit(0))
+    return months.select(
+        "month", "n_ratings", "n_scored", F.sqrt(F.col("squared_error") / n).alias("rmse"), (F.col("error") / n).alias("mean_error")
+    )
+
+
 LOADED_SCHEMA = "file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp"
 REJECTED_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 
