@@ -21,6 +21,10 @@ from reelstat.llm.common import same_text, small_batches
 from reelstat.llm.tokens import BYTE_LEVEL, byte_characters, encoder
 
 
+#: Encoding and decoding take two workers for each task, and both come to hold words.
+REMEMBERED = 100_000
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Byte strings and their ranks from a file of base64 strings and numbers."""
     with open(path, "rb") as file:
@@ -88,7 +92,7 @@ def encode_column(docs: DataFrame, ranks_file: str, text: str | Column = "text",
 
     @F.arrow_udf(kind)
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [x for at in range(0, len(texts), 256) for x in encoder(shared.value[0]).encode(texts[at : at + 256].to_pylist())]
+        ids = [x for at in range(0, len(texts), 256) for x in encoder(shared.value[0], REMEMBERED).encode(texts[at : at + 256].to_pylist())]
         fields = {"ids": pa.array(ids, pa.binary())}
         if table is not None:
             fields["offsets"] = pa.array([token_offsets(x, table.value) for x in ids], pa.list_(pa.int32()))

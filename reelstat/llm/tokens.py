@@ -93,6 +93,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(source: str) -> WordEncoder:
+def encoder(source: str, remembered: int = REMEMBERED) -> WordEncoder:
     """The worker's encoder for a tokenizer file, or for a tokenizer's JSON text."""
-    return WordEncoder(Tokenizer.from_str(source) if source.startswith("{") else Tokenizer.from_file(source))
+    return WordEncoder(Tokenizer.from_str(source) if source.startswith("{") else Tokenizer.from_file(source), remembered)
