@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import byte_bpe, hnsw, language, order_minhash, packing, quality, sharding, similarity_join, substring_dedup, token_files
+from reelstat.llm import byte_bpe, hnsw, language, lexical_search, order_minhash, packing, quality, sharding, similarity_join, substring_dedup
+from reelstat.llm import token_counts, token_files
 from reelstat.llm.common import Run, held_out, same_text, small_batches
 from reelstat.llm.edited import edited_text, with_next
 from reelstat.session import new_work_dir, table_path
 
 #: A text is kept when its score is at least this.
 GOOD = 0.3
+#: Tokens that a model reads at once.
+CONTEXT = 1024
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -119,3 +122,20 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document, by shared three-word shingles."""
     return similarity_join.similar_documents(documents(spark, data_dir))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document; `over_limit` marks those that a model cannot read at once."""
+    docs = documents(spark, data_dir)
+    with small_batches(spark):
+        counted = docs.select(
+            "doc_id", F.octet_length(same_text()).cast("long").alias("n_bytes"),
+            token_counts.token_count(tokenizer_path("byte_bpe_50k.json")).alias("n_tokens"),
+        )
+        counted = Run(spark, "token-counts").save("counts", counted)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to find leaked test questions."""
+    return lexical_search.best_matches(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))

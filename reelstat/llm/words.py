@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Every ASCII character but letters and digits.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SLICE = 1 << 20
 
@@ -62,12 +64,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; ``lower`` hashes A-Z as a-z."""
+def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Words:
+    """Words of every text; ``lower`` hashes A-Z as a-z, ``between`` marks the bytes that part words."""
     data, bounds = text_bytes(texts)
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
-    word = ~SPACE[data]
+    word = ~between[data]
     before = np.concatenate([[False], word[:-1]]) if len(data) else word
     start = np.flatnonzero(word & (~before | edge[:-1]))
     after = np.concatenate([word[1:], [False]]) if len(data) else word
