@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm import jobs, language, packing, similarity_join, substring_dedup
-from reelstat.llm.common import Run, free_name, held_out
+from reelstat.llm.common import Run, free_name, held_out, small_batches
 from reelstat.session import table_path
 
 
@@ -18,7 +18,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Documents whose text reads like one of the corpus's languages."""
     found = free_name(docs, "found")
     models = language.fit(docs.where(~held_out()))
-    return docs.withColumn(found, language.predict(docs, models)).where(F.col(f"{found}.accepted")).select(docs.columns)
+    known = docs.withColumn(found, language.predict(docs, models)).where(F.col(f"{found}.accepted")).select(docs.columns)
+    with small_batches(spark):
+        return Run(spark, "language").save("known", known)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +37,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 50 words that an earlier one holds; those left empty go."""
-    kept = substring_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    return kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    own = [c for c in docs.columns if c.lower() in ("n_words", "n_removed")]  # the operator counts under these names
+    names = {c: free_name(docs, f"{c}_given") for c in own}
+    kept = substring_dedup.remove_repeats(docs.withColumnsRenamed(names)).where("n_removed = 0 or n_removed < n_words")
+    kept = kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
+    return kept.drop("n_words", "n_removed").withColumnsRenamed({new: c for c, new in names.items()}).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -136,16 +136,21 @@ def fit(known: DataFrame, text_col: str = "text", lang_col: str = "lang", learne
     """Models of all languages that ``known`` names, from about ``learned`` characters of each.
 
     Rows with a null language or text are passed over; without any row left there is no model. Texts are drawn by
-    a hash of the text; a fifth of the drawn ones sets the limits and is not counted.
+    a hash of the text; a fifth of the drawn ones sets the limits and is not counted, but one text of each language
+    always is.
     """
     known = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    totals = known.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).where("n > 0").collect()  # one row per language
+    mark = F.xxhash64("text", F.lit(1))
+    has_letters = F.col("text").rlike(r"\p{L}")
+    totals = known.groupBy("lang").agg(F.sum(F.length("text")).alias("n"), F.min(F.when(has_letters, mark)).alias("first"))
+    totals = totals.where("first is not null").collect()  # one row per language
     if not totals:
         return None
     languages = sorted(r["lang"] for r in totals)
     share = F.create_map(*[F.lit(x) for r in totals for x in (r["lang"], min(1.0, learned / r["n"]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    drawn = known.where(draw < share[F.col("lang")]).withColumn("test", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
+    first = mark == F.create_map(*[F.lit(x) for r in totals for x in (r["lang"], r["first"])])[F.col("lang")]
+    drawn = known.where(first | (draw < share[F.col("lang")])).withColumn("test", ~first & (F.pmod(mark, F.lit(5)) == 0))
     number = F.array_position(F.array(*[F.lit(x) for x in languages]), F.col("lang")) - 1
     drawn = drawn.select(number.alias("lang"), letters("text").alias("text"), "test")
 

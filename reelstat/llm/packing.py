@@ -2,16 +2,17 @@
 
 Each task keeps a fixed number of open windows. A document's ids fill whole windows first; the rest goes to the
 open window that it fills best. When none has room, the fullest window is closed, after a part of the document
-if more than a 64th of it would stay empty, and a new one opened. The windows still open at the end of all tasks are then merged with each other in the same way.
+if more than a 64th of it would stay empty, and a new one opened. The windows still open at the end of all tasks are
+then merged with each other in the same way.
 """
 
 from __future__ import annotations
 
-import random
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +26,10 @@ OPEN_WINDOWS = 64
 class Windows:
     """A fixed number of open windows; ``place`` says where a piece goes."""
 
-    def __init__(self, size: int, count: int):
+    def __init__(self, size: int, count: int, first: int):
         self.size, self.count = size, count
         self.fill: dict[int, int] = {}
-        self._next = random.SystemRandom().getrandbits(42) << 20  # tasks never share a sequence number
+        self._next = first
 
     def fresh(self) -> int:
         self._next += 1
@@ -57,9 +58,9 @@ class Windows:
         return [(window, offset, length)]
 
 
-def padded_length(filled, size: int):
-    """The length a sequence is padded to: the next power of two, or ``size`` when that is less."""
-    return F.least(F.lit(size), F.pow(F.lit(2), F.ceil(F.log2(filled))).cast("long"))
+def first_number(merging: bool) -> int:
+    """Where the sequence numbers of this task begin: no two tasks share one."""
+    return 2 * TaskContext.get().partitionId() + merging << 38
 
 
 def pack_documents(
@@ -78,7 +79,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, end = Windows(size, open_windows), np.array([end_id], "<u4").tobytes()
+        windows, end = Windows(size, open_windows, first_number(False)), np.array([end_id], "<u4").tobytes()
         waiting: dict[int, list[tuple]] = {}  # pieces of open windows
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
@@ -98,7 +99,7 @@ def pack_documents(
         yield rows([(*p, True) for pieces in waiting.values() for p in pieces])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows(size, open_windows)
+        windows = Windows(size, open_windows, first_number(True))
         for batch in batches:
             placed = [(w, *windows.place(n)[0][:2]) for w, n in zip(*(c.to_pylist() for c in batch.columns))]
             yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*placed) if placed else ([], [], []))], names=["old", "new", "shift"])
@@ -111,7 +112,7 @@ def pack_documents(
     left = pieces.where("open").groupBy("sequence_id").agg(F.sum("length").alias("filled"))
     # one merging task for the open windows of about 64 tasks; larger windows first, as best fit wants them
     tasks = max(1, pieces.select("sequence_id").where("open").distinct().count() // (64 * open_windows))
-    left = left.repartition(tasks, "sequence_id").sortWithinPartitions(F.desc("filled"))
+    left = left.repartition(tasks, "sequence_id").sortWithinPartitions(F.desc("filled"), "sequence_id")
     moved = run.save("moved", left.mapInArrow(merge, "old bigint, new bigint, shift bigint"))
     kept = pieces.where("not open").drop("open")
     merged = pieces.where("open").join(moved, F.col("sequence_id") == F.col("old"))

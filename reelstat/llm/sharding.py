@@ -1,7 +1,7 @@
 """Sharding into near-equal byte sizes with a histogram sort.
 
-Rows are ordered by a hash of their text and, within one text, by a hash of their id: equal texts stay together,
-and only a text too large for its shard is divided. Splitters between the shards are found by counting the exact
+Rows are ordered by a hash of their text and, within one text, by a hash of their id: equal texts stay together in one
+shard, and only a text whose copies are larger than a shard is divided. Splitters between the shards are found by counting the exact
 bytes below evenly spaced candidate keys and narrowing each interval that holds a splitter, until every splitter
 is as close to its target as the tolerance asks or lies between two neighbouring keys. Then the rows move once.
 """
@@ -76,7 +76,8 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple
             after = (row["t1"], row["i1"] + 1) if by_id else (row["t1"] + 1, 0)
             near = min((abs(below - x.target), first), (abs(below + row["size"] - x.target), after))
             one_key = row["i0"] == row["i1"] if by_id else row["t0"] == row["t1"] and row["i0"] == row["i1"]
-            if near[0] <= allowed or one_key:
+            small_text = not by_id and row["t0"] == row["t1"] and row["size"] <= total / shards
+            if near[0] <= allowed and (by_id or row["t0"] != row["t1"]) or one_key or small_text:
                 x.found = near[1]
             elif by_id:
                 x.low, x.high, x.below = row["i0"], row["i1"], below
@@ -93,14 +94,14 @@ def shard_documents(
     """Write all rows into ``shards`` shards of near-equal size and return them read back.
 
     Adds ``shard`` and ``slot`` (0, 1, ... without gaps in each shard), replacing columns of those names. A row's
-    size is its text's UTF-8 bytes plus 8; a null text has none. Rows alike in id and text stay in one shard; an
+    size is its text's UTF-8 bytes plus 8; a null text has none. Equal texts stay in one shard unless they are larger than it, null and empty ones alike; an
     empty table gives an empty result.
     """
     run = Run(docs.sparkSession, "shards")
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("shard", "slot")])
     text_key, id_key, bucket = (free_name(docs, f"{c}_key") for c in ("text", "id", "bucket"))
     size = F.octet_length(same_text(text_col)) + F.lit(8).cast("long")
-    keyed = docs.withColumns({text_key: _positive_hash(F.col(text_col)), id_key: _positive_hash(F.col(id_col))})
+    keyed = docs.withColumns({text_key: _positive_hash(same_text(text_col)), id_key: _positive_hash(F.col(id_col))})
     keys = run.save("keys", keyed.select(F.col(text_key).alias("text_key"), F.col(id_key).alias("id_key"), size.alias("size")))
 
     splitters = find_splitters(keys, shards, tolerance)

@@ -4,7 +4,8 @@ N-grams are ordered from rare to frequent, by counts over all documents. Two set
 least t share three n-grams among their first ``n - ceil(t n) + 3``, their prefixes. Documents with the same set
 form a class, classes with the same prefix and size a group; only groups that share prefix n-grams are compared.
 
-N-grams with few groups give candidate pairs, which must share three of them. One with many groups, as a passage
+N-grams with few groups give candidate pairs, which must share three of them. The smaller set of a pair needs a shorter
+prefix for that, so its later n-grams pair with no larger set. One with many groups, as a passage
 copied with small changes has, chains its groups instead of pairing them. What these candidates connect is a
 cluster; its sets meet in one task, or in tasks for each two of its blocks when it is large, and are compared
 exactly there. Only links that join two parts of a cluster leave the task.
@@ -23,7 +24,7 @@ from reelstat.llm.words import Words, inside, mix, runs, split_words
 
 SHARED = 3
 #: Counters of the n-gram frequencies, a power of two; they only set the order, so collisions lose no pair.
-COUNTER_BITS = 20
+COUNTER_BITS = 21
 #: Groups of one n-gram that are paired directly.
 PAIRED = 40
 #: Classes of a cluster that one task holds of either side.
@@ -80,9 +81,9 @@ def frequencies(texts: DataFrame, n: int) -> np.ndarray:
         yield pa.record_batch([pa.array([used.astype(np.int32).tobytes()]), pa.array([total[used].tobytes()])], names=["counter", "count"])
 
     counted = texts.mapInArrow(count, "part bigint, counter binary, count binary")
-    total = np.zeros(size, np.int64)
+    total = np.zeros(size, np.int32)
     for row in counted.repartition(8, "part").mapInArrow(add, "counter binary, count binary").collect():  # `size` counters at most
-        total[np.frombuffer(row["counter"], np.int32)] += np.frombuffer(row["count"], np.int64)
+        total[np.frombuffer(row["counter"], np.int32)] = np.minimum(np.frombuffer(row["count"], np.int64), (1 << 31) - 1)
     return total
 
 
@@ -93,8 +94,11 @@ def similar_documents(
 
     Documents link when 100 times the common n-grams are at least ``percent`` times those of either. The component
     is the smallest id reachable by links. A-Z count as a-z. Texts without words, null ones too, have no n-grams
-    and link with nothing; repeated rows link with each other; an empty table gives no row.
+    and link with nothing; repeated rows link with each other; an empty table gives no row. ``percent`` is 67 at least:
+    below that, sets of two and three n-grams could link.
     """
+    if not 67 <= percent <= 100:
+        raise ValueError("percent must be from 67 to 100")
     spark = docs.sparkSession
     run = Run(spark, "similar")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), same_text(text_col).alias("text"))
@@ -125,12 +129,17 @@ def similar_documents(
     members = members.withColumn("prefix_key", F.xxhash64("prefix", "size"))
     groups = members.groupBy("prefix_key").agg(F.min("class").alias("group"), F.min("size").alias("size"))
     named = members.join(groups.select("prefix_key", "group"), "prefix_key")
-    grams = run.save("grams", named.where(F.col("class") == F.col("group")).select("group", "size", F.explode("prefix").alias("gram")))
-    lists = grams.groupBy("gram").agg(F.count("*").alias("n"), F.min("group").alias("least")).where("n > 1")
+    grams = named.where(F.col("class") == F.col("group")).select("group", "size", F.posexplode("prefix").alias("place", "gram"))
+    # sets that link with a larger one have 2 t / (1 + t) of their n-grams in common with it
+    early = F.col("place") < F.col("size") - F.ceil(2 * percent * F.col("size") / F.lit(100 + percent)) + SHARED
+    grams = run.save("grams", grams.select("gram", "group", "size", early.alias("early")))
+    lists = run.save("lists", grams.groupBy("gram").agg(F.count("*").alias("n"), F.min("group").alias("least")).where("n > 1"))
     shared = run.save("shared", grams.join(lists, "gram"))
-    few = shared.where(F.col("n") <= PAIRED).select("gram", "group", "size")
-    other = few.select("gram", F.col("group").alias("b"), F.col("size").alias("other"))
+    run.drop("grams")
+    few = shared.where(F.col("n") <= PAIRED).select("gram", "group", "size", "early")
+    other = few.select("gram", F.col("group").alias("b"), F.col("size").alias("other"), F.col("early").alias("other_early"))
     pairs = few.withColumnRenamed("group", "a").join(other, "gram").where("a < b")
+    pairs = pairs.where("(size > other OR early) AND (size < other OR other_early)")
     pairs = pairs.where(F.col("size") * 100 >= F.col("other") * percent).where(F.col("other") * 100 >= F.col("size") * percent)
     many = shared.where(F.col("n") > PAIRED)
     # a pair may share some n-grams of either kind, so one in a long list already chains it

@@ -9,6 +9,7 @@ beside it lists where each document starts.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -79,6 +80,13 @@ class _Writer:
         self.stream.close()
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it; Spark's ``s3a://`` is S3."""
+    if ":/" not in folder:
+        return fs.LocalFileSystem(), folder
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -98,7 +106,7 @@ def write_token_files(
     schema = sequence_schema(length, max(end_id + 1, Tokenizer.from_file(tokenizer).get_vocab_size()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, base = fs.FileSystem.from_uri(folder) if "://" in folder or ":/" in folder else (fs.LocalFileSystem(), folder)
+        target, base = file_system(folder)
         path = f"{base}/{uuid.uuid4().hex}"
         writer, ids, counts = None, [], []
         for batch in batches:
@@ -135,7 +143,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = fs.FileSystem.from_uri(folder)[0] if "://" in folder or ":/" in folder else fs.LocalFileSystem()
+        target = file_system(folder)[0]
         for batch in batches:
             for row in batch.to_pylist():
                 documents = pa.ipc.open_file(target.open_input_file(row["documents_file"])).read_all()

@@ -95,6 +95,8 @@ def test_similar_documents(docs, none, texts, monkeypatch, percent, n, paired, b
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similarity_join.similar_documents(docs, percent, n).collect()}
     assert found == {d: (len(sets[d]), expected[d]) for d in ids}
     assert similarity_join.similar_documents(none).count() == 0
+    with pytest.raises(ValueError):
+        similarity_join.similar_documents(docs, percent=60)
 
 
 def test_shards(docs, none, texts):
@@ -110,6 +112,20 @@ def test_shards(docs, none, texts):
     assert sharding.shard_documents(none, 4).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Made-up groups of four equal texts, null and empty ones among them."""
+    rows = [(i, f"text {i // 4} " + "x" * (i // 4 % 90)) for i in range(4000)] + [(4000, None), (4001, ""), (4002, None)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), 24).collect()
+    of = {}
+    for r in found:
+        of.setdefault(r["text"] or "", set()).add(r["shard"])
+    assert len(of) == 1001 and all(len(s) == 1 for s in of.values())
+    size = Counter()
+    for r in found:
+        size[r["shard"]] += len(r["text"] or "") + 8
+    assert max(size.values()) - min(size.values()) <= 2 * 4 * 110  # each end of a shard is off by half a group at most
+
+
 def test_shards_of_one_text_are_even(spark):
     same = spark.range(3000).selectExpr("id as doc_id", "'the same text' as text")
     sizes = [r["count"] for r in sharding.shard_documents(same, 7).groupBy("shard").count().collect()]
@@ -156,6 +172,13 @@ def test_languages(spark):
     assert new.select(language.predict(new, None)["lang"].alias("l")).distinct().first()["l"] == "und"
 
 
+def test_every_language_is_learned_from_a_single_text(spark):
+    """Made-up corpora with one labelled text each."""
+    for i in range(12):
+        one = spark.createDataFrame([("".join(DRAW.choices("abcdef ", k=60)), f"l{i}"), ("12", "digits")], "text string, lang string")
+        assert language.fit(one).languages == [f"l{i}"]
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     counted = Counter(k for k in language.ngrams(pa.array(["   abab abba ab"]))[0].tolist())
     keys = np.array(sorted(counted), np.uint64)
@@ -213,6 +236,8 @@ def test_packing(docs, none, texts):
         assert p["offset"] == filled.get(p["sequence_id"], 0)
         filled[p["sequence_id"]] = p["offset"] + p["length"]
     assert max(filled.values()) <= size and sum(filled.values()) > 0.95 * size * (len(filled) - 4)
+    again = packing.pack_documents(docs, path, size=size, open_windows=4).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, pieces))
     assert packing.pack_documents(none, path).count() == 0
 
 
