@@ -26,7 +26,9 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     parts = F.split(text, "::", 3)
     written = F.get(parts, 0)
     number = F.when(written.rlike(NUMBER), written.try_cast("decimal(38,9)"))
-    whole = F.coalesce(number == F.floor(number), F.lit(False))
+    # the decimal is rounded, so the text itself must show that nothing is left behind the point
+    exact = F.when(written.rlike("[eE]"), written.try_cast("double") % 1 == 0).otherwise(~written.rlike(r"\.0*[1-9]"))
+    whole = F.coalesce((number == F.floor(number)) & exact, F.lit(False))
     return (
         lines.select("line_no", text.alias("text"), parts.alias("parts"), number.alias("number"), whole.alias("whole"))
         .where(F.col("text") != "")

@@ -204,6 +204,28 @@ def resample_ids(spark, times: int, first: int = 1) -> DataFrame:
     return spark.range(first, first + times, 1, numPartitions=1).select(F.col("id").cast("int").alias("resample"))
 
 
+def near_threshold(rows: DataFrame, sizes: dict, p: float, times: int, persist: Persist = _no_persist) -> DataFrame:
+    """Of ``rows``, all that a draw of the first ``p`` of each stratum can take, written with their digests.
+
+    Digests are spread evenly, so the last drawn row lies near the share ``p`` of all digests. Rows well beyond that are
+    dropped before anything is ranked. Where copies of a few rows make a stratum uneven, the share grows until every
+    draw finds its rows, which keeps the membership exact.
+    """
+    slack = 6.0
+    while True:
+        share = {s: p + slack * math.sqrt(p * (1 - p) / r["rows"]) + slack / r["rows"] for s, r in sizes.items()}
+        kept = F.lit(True)
+        for s, part in share.items():
+            if part < 1:
+                kept &= (F.col("stratum") != s) | (F.substring("__key", 1, 8) <= f"{int(part * 16**8):08x}")
+        near = persist("draw_near", rows.where(kept))
+        found = near.groupBy("resample", "stratum").agg(F.sum("w").alias("n")).collect()  # one row per draw and stratum
+        enough = sum(r["n"] >= sizes[r["stratum"]]["k"] for r in found) == times * len(sizes)
+        if enough or min(share.values(), default=1) >= 1:
+            return near
+        slack *= 4
+
+
 def stratified_resamples(
     train: DataFrame,
     times: int = 10,
@@ -229,10 +251,11 @@ def stratified_resamples(
     rows = texted.crossJoin(ids).withColumn(
         "__key", draw_key(F.concat(F.lit(f"{seed}:"), F.col("resample").cast("string"), F.lit(":")), F.col("__text"))
     ).drop("__text")
-    quotas = (
-        base.groupBy("stratum").agg(F.sum("w").alias("n")).crossJoin(ids).withColumn("k", quota(F.col("n"), p))
-    )
-    drawn = draw_first(rows, ["resample", "stratum"], "__key", "w", quotas, drawn_only=True, persist=persist)
+    sizes = base.groupBy("stratum").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("rows")).withColumn("k", quota(F.col("n"), p))
+    sizes = {r["stratum"]: r for r in sizes.collect()}  # four strata at most
+    near = near_threshold(rows, sizes, p, times, persist)
+    quotas = spark.createDataFrame([(s, r["n"], r["k"]) for s, r in sizes.items()], "stratum int, n long, k long").coalesce(1).crossJoin(ids)
+    drawn = draw_first(near, ["resample", "stratum"], "__key", "w", quotas, drawn_only=True, persist=persist)
     return drawn.select("resample", *RATING_COLUMNS, F.col("drawn").alias("n_drawn"))
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.functions.columns import clamp as clamp_expr
-from reelstat.operators import additive, splits
-from reelstat.operators.additive import RATING_MAX, RATING_MIN
+from reelstat.functions.columns import utc_year
+from reelstat.operators import additive, recommend, splits
 from reelstat.operators.common import expand_copies, join_on
 from reelstat.plans.workspace import RATING_COLUMNS, workspace
 
@@ -167,7 +166,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     their number of copies, then offered to the fit of every later year.
     """
     ws = workspace(spark, data_dir)
-    rows = ws.valid().where("rated_at is not null").withColumn("rated_year", F.year("rated_at"))
+    rows = ws.valid().where("rated_at is not null").withColumn("rated_year", utc_year("rated_at").cast("int"))
     rows = rows.groupBy("user_id", "movie_id", "rating", "rated_year").agg(F.count(F.lit(1)).alias("w"))
     rows = ws.persist("yearly_rows", rows)
     years = sorted(r[0] for r in rows.select("rated_year").distinct().collect())  # calendar years
@@ -186,26 +185,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_movies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The movies each user has not rated that the saved model predicts they would rate highest.
-
-    A user's effect moves all scores alike, so movies have one order for
-    everybody. A user needs the first ``count`` places that the movies they
-    have rated leave free, and no user is paired with the whole catalogue.
-    """
+    """The movies each user has not rated that the saved model predicts they would rate highest."""
     ws = workspace(spark, data_dir)
     model = ws.model()
     items = model.items.join(ws.movies().select("movie_id", "title"), "movie_id")
-    order = Window.orderBy(F.desc(F.round("item_b", 9)), "movie_id")  # the catalogue alone
-    items = ws.persist("ranked_movies", items.withColumn("place", F.row_number().over(order)))
-    total = items.count()
-    users = join_on(ws.valid().select("user_id", "movie_id").distinct(), items.select("movie_id", "place"), ["movie_id"], "left")
-    users = users.groupBy("user_id").agg(F.collect_list("place").alias("rated"))
-    free = F.array_except(F.sequence(F.lit(1), F.least(F.lit(total), F.size("rated") + count)), F.col("rated"))
-    free = free if total else F.array().cast("array<int>")
-    places = users.select("user_id", F.posexplode(F.slice(free, 1, count)).alias("rank", "place"))
-    scored = join_on(join_on(places, items, ["place"]), model.user.select("user_id", "user_b"), ["user_id"])
-    score = F.lit(ws.mu()) + F.col("item_b") + F.col("user_b")
-    out = scored.select(
-        "user_id", (F.col("rank") + 1).alias("rank"), "movie_id", "title", clamp_expr(score, RATING_MIN, RATING_MAX).alias("prediction")
-    )
-    return ws.persist("recommendations", out)
+    return ws.persist("recommendations", recommend.best_unrated(items, ws.valid(), model.user, ws.mu(), ws.persist, count))

@@ -69,6 +69,7 @@ QUERIES: dict[str, Query] = {
     "recommend_movies": modeling.recommend_movies,
     "extra_effects_evaluation": retraining.extra_effects_evaluation,
     "retrain_with_new_files": retraining.retrain_with_new_files,
+    "update_and_recommend": retraining.update_and_recommend,
     # resampled evaluation
     "stratified_resamples": evaluation.stratified_resamples,
     "resample_rmse": evaluation.resample_rmse,

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import additive, catalogue, enrich, extra_effects, ingest
-from reelstat.plans.ingestion import added_ratings, refresh_movie_catalogue
-from reelstat.plans.workspace import RATING_COLUMNS, workspace
+from reelstat.operators import additive, catalogue, cleaning, enrich, extra_effects, ingest, recommend
+from reelstat.plans.ingestion import load_movies, load_ratings
+from reelstat.plans.workspace import RATING_COLUMNS, source_state, workspace
+from reelstat.session import checkpoint_root, table_path
 from reelstat.sources import read_movie_text, read_rating_text
+from reelstat.sources.current import CurrentTables
 
 # Effects of single users rest on few ratings and are shrunk harder.
 EXTRA_LAMBDA, EXTRA_USER_LAMBDA = 0.3, 1.5
@@ -53,16 +57,33 @@ def train_from_text(spark: SparkSession, ratings: str, movies: str, model_path:
     return additive.model_values(additive.load_model(spark, model_path))
 
 
-def retrain_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain on the training split plus newly landed ratings and the refreshed catalogue; publish the better model.
+def current_tables(spark: SparkSession, data_dir: str) -> CurrentTables:
+    """The log, catalogue and model in force for a data folder, also those that an earlier session put in force.
 
-    Both models score the same hold-out rows, which are never trained on. ``additive.published_model`` gives later
-    scoring the model published last.
+    They lie in the folder that ``spark.checkpoint.dir`` names and start anew once the folder's own tables are replaced.
     """
-    ws = workspace(spark, data_dir)
-    new = added_ratings(spark, data_dir).select(*RATING_COLUMNS, F.lit(1).cast("long").alias("w"))
-    keys = enrich.movie_keys(enrich.movie_attributes(refresh_movie_catalogue(spark, data_dir)))
-    rows = ws.persist("retraining_rows", ws.train().unionByName(new))
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    source = hashlib.sha256(repr((str(data_dir).rstrip("/"), source_state(spark, data_dir, ("ratings", "movies")))).encode()).hexdigest()
+    folder = f"{root.rstrip('/')}/reelstat-current-{source[:16]}"
+    return CurrentTables(spark, folder, table_path(data_dir, "ratings"), table_path(data_dir, "movies"))
+
+
+def fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take newly landed ratings and the newer catalogue into the current tables, retrain and publish the better model.
+
+    Both models score the same hold-out rows, which are never trained on. Log, catalogue and model are switched in one
+    step; taking in the same files again changes none of them.
+    """
+    ws, current = workspace(spark, data_dir), current_tables(spark, data_dir)
+    parts, store = current.version()["ratings"], current.store
+    new = store.save("ratings", ingest.missing_ratings(current.ratings(), load_ratings(spark, data_dir)))
+    if not new.isEmpty():
+        parts = [*parts, store.saved_path("ratings")]
+    winners = catalogue.release_winners(load_movies(spark, data_dir))
+    movies = store.save("movies", catalogue.upsert_catalogue(current.movies(), winners))
+    keys = enrich.movie_keys(enrich.movie_attributes(movies))
+    added = current.added_ratings().unionByName(new).select(*RATING_COLUMNS, F.lit(1).cast("long").alias("w"))
+    rows = ws.persist("retraining_rows", ws.train().unionByName(added))
     models = {"current": ws.model(), "retrained": additive.fit_additive(rows, keys, persist=ws.persist, name="retrained")}
     scored = []
     for name, model in models.items():
@@ -71,6 +92,34 @@ def retrain_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     result = ws.persist("retraining_scores", reduce(DataFrame.unionByName, scored))
     rmse = {r["model"]: r["rmse"] for r in result.collect()}  # two rows
     better = "retrained" if None not in rmse.values() and rmse["retrained"] < rmse["current"] else "current"
-    additive.publish_model(models[better], ws.store.path("published"))
+    path = f"{current.folder}/models/{uuid.uuid4().hex}"
+    additive.save_model(models[better], path)
+    current.switch(parts, store.saved_path("movies"), path)
     result = result.select("model", "mu", "n_train", F.col("rmse").alias("validation_rmse"), "n_scored", (F.col("model") == better).alias("published"))
     return ws.persist("retraining", result)
+
+
+def retrain_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' errors after ``fold_in``, and which of them is published."""
+    return fold_in(spark, data_dir)
+
+
+def recommend_from_current(current: CurrentTables, persist: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """Ten unrated movies for every user of the published model, from the current log and catalogue alone."""
+    model = current.model()
+    items = recommend.scored_catalogue(enrich.movie_attributes(current.movies()), model)
+    rated = cleaning.valid_ratings(current.ratings())
+    return recommend.best_unrated(items, rated, model.user, model.mu.first()["mu"], persist)
+
+
+def score_with_published(ratings: DataFrame, current: CurrentTables) -> DataFrame:
+    """``ratings`` with the published model's ``prediction``; rows of unknown users or movies are dropped."""
+    return additive.predict(ratings, current.model())
+
+
+def update_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly run: take in new files, retrain, publish the better model and recommend ten movies to every user."""
+    ws = workspace(spark, data_dir)
+    published = fold_in(spark, data_dir).where("published").first()["model"]
+    found = recommend_from_current(current_tables(spark, data_dir), ws.persist)
+    return ws.persist("nightly_recommendations", found.withColumn("model", F.lit(published)))

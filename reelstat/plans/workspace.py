@@ -110,10 +110,13 @@ _WORKSPACES: dict[tuple, Workspace] = {}
 _LOCK = threading.Lock()
 
 
-def source_state(spark: SparkSession, data_dir: str) -> tuple:
+SOURCES = ("ratings", "movies", "rating_lines", "movie_lines")
+
+
+def source_state(spark: SparkSession, data_dir: str, names: tuple[str, ...] = SOURCES) -> tuple:
     """Size, file count and time of change of the source tables; differs once a table is replaced or grows."""
     found = []
-    for name in ("ratings", "movies", "rating_lines", "movie_lines"):
+    for name in names:
         path = spark._jvm.org.apache.hadoop.fs.Path(table_path(str(data_dir), name))
         files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         if files.exists(path):

@@ -38,6 +38,10 @@ class TableStore:
         self._written[name] = path
         return self.spark.read.parquet(path)
 
+    def saved_path(self, name: str) -> str:
+        """Where the table saved last under ``name`` lies."""
+        return self._written[name]
+
     def has(self, name: str) -> bool:
         return name in self._written
 

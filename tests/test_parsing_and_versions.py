@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from reelstat.operators import additive, catalogue, ingest
-from reelstat.plans import ingestion, modeling
+from reelstat.plans import ingestion, modeling, retraining
 from reelstat.plans.workspace import workspace
 
 
@@ -27,10 +27,10 @@ def test_line_breaks_inside_fields_are_rejected(spark, line, reason):
 
 
 def test_movie_ids_are_plain_numbers(spark):
-    texts = ["12", "12.0", "12d", "12f", "0x1p3", "x12", "12.5", "9007199254740993", "1e2", "NaN", ""]
+    texts = ["12", "12.0", "12d", "12f", "0x1p3", "x12", "12.5", "9007199254740993", "1e2", "NaN", "", "12.0000000001", "1e-12", "120e-1", "12.", ".5"]
     lines = spark.createDataFrame([(i, f"{t}::T::G") for i, t in enumerate(texts)], "line_no bigint, line string")
     found = [r["movie_id"] for r in catalogue.parse_movie_lines(lines).orderBy("line_no").collect()]
-    assert found == [12, 12, None, None, None, None, None, 9007199254740993, 100, None, None]
+    assert found == [12, 12, None, None, None, None, None, 9007199254740993, 100, None, None, None, None, 12, 12, None]
 
 
 def _write(spark, folder, rows):
@@ -94,6 +94,42 @@ def test_recommendations_are_the_best_unrated_movies(spark, tmp_path):
     assert all(additive.RATING_MIN <= r["prediction"] <= additive.RATING_MAX for r in found)
 
 
+def test_nightly_update_is_read_back_and_repeatable(spark, tmp_path):
+    _write(spark, tmp_path, _ratings())
+    found = retraining.update_and_recommend(spark, str(tmp_path)).collect()
+    current = retraining.current_tables(spark, str(tmp_path))  # knows the folder alone, as a later session does
+    log, movies, model = current.ratings().collect(), {r["movie_id"]: r for r in current.movies().collect()}, current.model()
+    assert len(log) == len(_ratings()) + 1 and movies[1]["title"] == "New (1999)" and len(movies) == 30
+    of = lambda table, key, value: {r[key]: r[value] for r in table.collect()}
+    movie, genre, year = of(model.movie, "movie_id", "movie_b"), of(model.genre, "genres", "genre_b"), of(model.year, "release_year", "relyr_b")
+    user, mu = of(model.user, "user_id", "user_b"), model.mu.first()["mu"]
+    item = {m: movie[m] + genre[movies[m]["genres"]] + year["1999"] for m in movies if m in movie and movies[m]["genres"] in genre}
+    expected = []
+    for u, effect in user.items():
+        free = set(item) - {r["movie_id"] for r in log if r["user_id"] == u}
+        best = sorted(free, key=lambda m: (-round(item[m], 9), m))[:10]
+        expected += [(u, i, m, movies[m]["title"], pytest.approx(min(5, max(0.5, mu + item[m] + effect)))) for i, m in enumerate(best, 1)]
+    assert sorted(tuple(r)[:5] for r in found) == sorted(expected, key=lambda r: r[:2])
+    result = retraining.retrain_with_new_files(spark, str(tmp_path)).collect()  # the same files once more
+    assert {r["model"] for r in result if r["published"]} == {r["model"] for r in found}
+    assert current.ratings().count() == len(log) and sorted(current.movies().collect()) == sorted(movies.values())
+    new = ingestion.load_ratings(spark, str(tmp_path))
+    assert retraining.score_with_published(new, current).count() == new.count() == 2
+
+
+def test_backtest_counts_years_in_utc(spark, tmp_path):
+    _write(spark, tmp_path, [(u, m, 3.0, 2001) for u in (1, 2) for m in (1, 2)])
+    spark.sql("SELECT user_id, movie_id, rating, timestamp '2001-12-31 23:30:00Z' + make_interval(0, 0, 0, 0, movie_id - 1) AS rated_at FROM {r}", r=spark.read.parquet(f"{tmp_path}/ratings.parquet")).write.parquet(f"{tmp_path}/late/ratings.parquet")
+    spark.read.parquet(f"{tmp_path}/movies.parquet").write.parquet(f"{tmp_path}/late/movies.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = modeling.yearly_backtest(spark, f"{tmp_path}/late").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r["rated_year"], r["n_train"], r["n_ratings"]) for r in rows] == [(2002, 2, 2)]
+
+
 def test_sweep_in_many_slices_equals_one(spark, tmp_path, monkeypatch):
     from reelstat.operators import sweeps
 
