@@ -103,6 +103,26 @@ def totals_without(rows: DataFrame, taken: DataFrame, ids: DataFrame, by: str) -
     return summed.where(F.col("N") > 0)
 
 
+def user_sums_without(rows: DataFrame, taken: DataFrame, movie: DataFrame, groups: Sequence[int], by: str) -> DataFrame:
+    """Per ``by`` and user: rating sum ``S``, count ``N`` and sum ``B`` of the movie effects of ``rows`` less the ``taken`` ones.
+
+    A movie's effects for all ``groups`` (a handful) stand in one row, so each rating is read once and adds to one sum per
+    group. A movie without an effect in a group has no row left there; it adds 0 on both sides.
+    """
+    w = F.col("w")
+    effects = movie.groupBy("movie_id").agg(F.map_from_entries(F.collect_list(F.struct(by, "movie_b"))).alias("effects"))
+    known = lambda g: F.coalesce(F.try_element_at("effects", F.lit(g)), F.lit(0.0))
+    sums = join_on(rows, effects, ["movie_id"], "left").groupBy("user_id").agg(
+        F.sum(w * F.col("rating")).alias("S"), F.sum(w).alias("N"), *[F.sum(w * known(g)).alias(f"__b{g}") for g in groups]
+    )
+    each = F.explode(F.array(*[F.struct(F.lit(g).cast("int").alias(by), F.col(f"__b{g}").alias("B")) for g in groups]))
+    every = sums.select("user_id", "S", "N", each.alias("g")).select(f"g.{by}", "user_id", "S", "N", "g.B")
+    less = join_on(taken, movie.select(by, "movie_id", "movie_b"), [by, "movie_id"], "left").groupBy(by, "user_id").agg(
+        (-F.sum(w * F.col("rating"))).alias("S"), (-F.sum(w)).alias("N"), (-F.sum(w * F.coalesce("movie_b", F.lit(0.0)))).alias("B")
+    )
+    return every.unionByName(less).groupBy(by, "user_id").agg(*[F.sum(c).alias(c) for c in ("S", "N", "B")]).where("N > 0")
+
+
 def global_mean(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean rating ``mu`` and row count ``n_train`` (per ``by`` group)."""
     w = F.col("w")
@@ -116,6 +136,16 @@ def shrunk(total: Column, count: Column, lam: float | Column) -> Column:
     return total / (count + lam)
 
 
+def _user_effects(rows: DataFrame, movie: DataFrame, mu: float | DataFrame, by: Sequence[str], lam: float | Column) -> DataFrame:
+    """Per ``by`` and user: the shrunk mean of what the movie effect leaves."""
+    w = F.col("w")
+    rows = with_mu(join_on(rows, movie.select(*by, "movie_id", "movie_b"), [*by, "movie_id"]), mu, by)
+    sums = rows.groupBy(*by, "user_id").agg(
+        F.sum(w * (F.col("rating") - F.col("mu") - F.col("movie_b"))).alias("__resid"), F.sum(w).cast("long").alias("n")
+    )
+    return sums.where(F.col("n") > 0).select(*by, "user_id", shrunk(F.col("__resid"), F.col("n"), lam).alias("user_b"), "n")
+
+
 def fit_additive(
     rows: DataFrame,
     keys: DataFrame,
@@ -124,6 +154,7 @@ def fit_additive(
     mu: float | DataFrame | None = None,
     effect_rows: DataFrame | None = None,
     totals: DataFrame | None = None,
+    taken: DataFrame | None = None,
     persist: Persist = _no_persist,
     name: str = "additive",
 ) -> AdditiveModel:
@@ -135,6 +166,8 @@ def fit_additive(
     ``effect_rows`` when given (rows without a movie effect are dropped),
     otherwise on ``rows`` too. ``totals`` are the ``movie_totals`` of ``rows``
     where the caller has them; with ``effect_rows`` the rows are then not read.
+    With ``taken``, each group of the one ``by`` column is fitted on ``rows`` (which then lack that column) less its taken
+    rows, and ``totals`` must be ``totals_without``.
     """
     by = list(by)
     totals = movie_totals(rows, by) if totals is None else totals
@@ -167,18 +200,14 @@ def fit_additive(
             shrunk(F.sum("resid"), F.sum("N"), lambdas.year).alias("relyr_b"), F.sum("N").cast("long").alias("n")
         ),
     )
-    user_rows = with_mu(join_on(source, movie.select(*by, "movie_id", "movie_b"), by + ["movie_id"]), mu, by)
-    w = F.col("w")
-    user = persist(
-        f"{name}_user",
-        user_rows.groupBy(*by, "user_id")
-        .agg(
-            F.sum(w * (F.col("rating") - F.col("mu") - F.col("movie_b"))).alias("__resid"),
-            F.sum(w).cast("long").alias("n"),
-        )
-        .where(F.col("n") > 0)
-        .select(*by, "user_id", shrunk(F.col("__resid"), F.col("n"), lambdas.user).alias("user_b"), "n"),
-    )
+    if taken is not None:
+        groups = sorted(r[0] for r in taken.select(by[0]).distinct().collect())  # a handful
+        sums = with_mu(user_sums_without(rows, taken, movie, groups, by[0]), mu, by)
+        left = F.col("S") - F.col("N") * F.col("mu") - F.col("B")
+        user = sums.select(*by, "user_id", shrunk(left, F.col("N"), lambdas.user).alias("user_b"), F.col("N").cast("long").alias("n"))
+    else:
+        user = _user_effects(source, movie, mu, by, lambdas.user)
+    user = persist(f"{name}_user", user)
     items = join_on(movie.select(*by, "movie_id", "genres", "release_year", "movie_b"), genre.select(*by, "genres", "genre_b"), by + ["genres"], null_safe=["genres"])
     items = join_on(items, year.select(*by, "release_year", "relyr_b"), by + ["release_year"], null_safe=["release_year"])
     items = persist(

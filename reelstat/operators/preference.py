@@ -95,7 +95,7 @@ def genre_baseline(stats: PreferenceStats, lambda_data: float = LAMBDA_DATA) ->
 
 
 def user_genre_preference(stats: PreferenceStats, lambda_data: float = LAMBDA_DATA, lambda_user: float = LAMBDA_USER) -> DataFrame:
-    base = F.broadcast(genre_baseline(stats, lambda_data))
+    base = genre_baseline(stats, lambda_data)
     ug = join_on(stats.user_genre, base, ["genres"], null_safe=["genres"])
     return ug.select(
         "user_id", "genres", ((F.col("S") - F.col("n") * F.col("genre_reg")) / (F.col("n") + lambda_user)).alias("genre_b")
@@ -155,7 +155,7 @@ def preference_sweep(stats: PreferenceStats, grid: DataFrame, persist: Persist =
     cells = join_on(stats.cells, stats.movie.select("movie_id", F.col("s").alias("s_m"), F.col("n").alias("n_m")), ["movie_id"])
     cells = join_on(
         cells,
-        F.broadcast(stats.genre.select("genres", F.col("s").alias("s_g"), F.col("m").alias("m_g"), F.col("n").alias("n_g"))),
+        stats.genre.select("genres", F.col("s").alias("s_g"), F.col("m").alias("m_g"), F.col("n").alias("n_g")),
         ["genres"],
         null_safe=["genres"],
     )

@@ -43,14 +43,15 @@ def resample_scores(ws: Workspace, lambdas: additive.Lambdas, protocol: str, nam
         ids = splits.resample_ids(ws.spark, RESAMPLES)
         draws = ws.resamples(RESAMPLES)
         tests = draws.select("resample", *RATING_COLUMNS, F.col("n_drawn").alias("w"))
+        totals = additive.totals_without(ws.train(), tests, ids, "resample")
         if protocol == "reference":
-            totals = additive.totals_without(ws.train(), tests, ids, "resample")
             model = additive.fit_additive(
                 tests, ws.keys(), lambdas, ["resample"], ws.mu(), effect_rows=tests, totals=totals, persist=ws.persist, name=name
             )
         else:
-            sides = splits.training_sides(ws.train(), draws, ids)
-            model = additive.fit_additive(sides, ws.keys(), lambdas, by=["resample"], persist=ws.persist, name=name)
+            model = additive.fit_additive(
+                ws.train(), ws.keys(), lambdas, ["resample"], totals=totals, taken=tests, persist=ws.persist, name=name
+            )
         scored = additive.predict(tests, model, clamp=True)
         result = additive.error_summary(scored, ["resample"]).select("resample", "rmse", "n_scored")
         return ws.persist(f"{name}_rmse", result)
