@@ -13,6 +13,8 @@ exactly there. Only links that join two parts of a cluster leave the task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +29,8 @@ SHARED = 3
 COUNTER_BITS = 21
 #: Groups of one n-gram that are paired directly.
 PAIRED = 40
+#: Turns in which the pairs are counted.
+TURNS = 4
 #: Classes of a cluster that one task holds of either side.
 BLOCK = 500
 
@@ -138,15 +142,18 @@ def similar_documents(
     run.drop("grams")
     few = shared.where(F.col("n") <= PAIRED).select("gram", "group", "size", "early")
     other = few.select("gram", F.col("group").alias("b"), F.col("size").alias("other"), F.col("early").alias("other_early"))
-    pairs = few.withColumnRenamed("group", "a").join(other, "gram").where("a < b")
-    pairs = pairs.where("(size > other OR early) AND (size < other OR other_early)")
-    pairs = pairs.where(F.col("size") * 100 >= F.col("other") * percent).where(F.col("other") * 100 >= F.col("size") * percent)
-    many = shared.where(F.col("n") > PAIRED)
+    candidates = []
+    for turn in range(TURNS):  # the counts of one turn's pairs leave the disk before the next
+        pairs = few.where(F.pmod(F.xxhash64("group"), F.lit(TURNS)) == turn).withColumnRenamed("group", "a").join(other, "gram").where("a < b")
+        pairs = pairs.where("(size > other OR early) AND (size < other OR other_early)")
+        pairs = pairs.where(F.col("size") * 100 >= F.col("other") * percent).where(F.col("other") * 100 >= F.col("size") * percent)
+        pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED).select("a", "b")
+        candidates.append(run.save(f"pairs-{turn}", pairs))
     # a pair may share some n-grams of either kind, so one in a long list already chains it
-    candidates = pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED).select("a", "b")
+    many = shared.where(F.col("n") > PAIRED)
     chained = many.select(F.col("least").alias("a"), F.col("group").alias("b")).where("a <> b")
     same_group = named.where(F.col("class") != F.col("group")).select(F.col("group").alias("a"), F.col("class").alias("b"))
-    clusters = connected_components(candidates.unionByName(chained).unionByName(same_group), run, "clusters")
+    clusters = connected_components(reduce(DataFrame.unionByName, candidates).unionByName(chained).unionByName(same_group), run, "clusters")
     clusters = run.save("clustered", clusters)
 
     # a cluster of several blocks is compared block by block
