@@ -41,3 +41,25 @@ def best_unrated(
     return join_on(places, items, ["place"]).select(
         "user_id", (F.col("rank") + 1).alias("rank"), "movie_id", "title", clamp(score, RATING_MIN, RATING_MAX).alias("prediction")
     )
+
+
+def list_quality(recommended: DataFrame, relevant: DataFrame, names: list[str], count: int = 10) -> DataFrame:
+    """``recommender, n_users, precision, recall, ndcg`` of lists of ``count`` movies, averaged over the users of ``relevant``.
+
+    ``recommended`` holds ``recommender, user_id, rank, movie_id``, and ``relevant`` distinct ``user_id, movie_id``. Each of
+    ``names`` gets a row; the averages are NULL without users.
+    """
+    gain = 1 / F.log2(F.col("rank") + 1)
+    found = join_on(recommended, relevant, ["user_id", "movie_id"]).groupBy("recommender", "user_id").agg(
+        F.count("*").alias("hits"), F.sum(gain).alias("gain")
+    )
+    users = relevant.groupBy("user_id").agg(F.count("*").cast("int").alias("n"))
+    users = users.withColumn("recommender", F.explode(F.array(*[F.lit(n) for n in names])))
+    hits, gained = F.coalesce("hits", F.lit(0)), F.coalesce("gain", F.lit(0.0))
+    places = F.sequence(F.lit(1), F.least(F.lit(count), F.col("n")))
+    ideal = F.aggregate(places, F.lit(0.0), lambda total, rank: total + 1 / F.log2(rank + 1))
+    means = join_on(users, found, ["recommender", "user_id"], "left").groupBy("recommender").agg(
+        F.count("*").alias("n_users"), F.avg(hits / count).alias("precision"), F.avg(hits / F.col("n")).alias("recall"), F.avg(gained / ideal).alias("ndcg")
+    )
+    every = recommended.sparkSession.createDataFrame([(n,) for n in names], "recommender string")
+    return join_on(every, means, ["recommender"], "left").withColumn("n_users", F.coalesce("n_users", F.lit(0)).cast("long"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.plans import evaluation, exploration, ingestion, modeling, retraining, streams, tuning
+from reelstat.plans import evaluation, exploration, ingestion, modeling, recommending, retraining, streams, tuning
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -67,6 +67,9 @@ QUERIES: dict[str, Query] = {
     "holdout_error_by_user_activity": modeling.holdout_error_by_user_activity,
     "yearly_backtest": modeling.yearly_backtest,
     "recommend_movies": modeling.recommend_movies,
+    "recommendation_quality": recommending.recommendation_quality,
+    "learn_user_taste": recommending.learn_user_taste,
+    "similar_movies": recommending.similar_movies,
     "extra_effects_evaluation": retraining.extra_effects_evaluation,
     "retrain_with_new_files": retraining.retrain_with_new_files,
     "update_and_recommend": retraining.update_and_recommend,
