@@ -31,6 +31,8 @@ COUNTER_BITS = 21
 PAIRED = 40
 #: Turns in which the pairs are counted.
 TURNS = 4
+#: Bits of the filter that keeps texts without candidates out of the comparison, as a power of two: 2 MB.
+FILTER_BITS = 24
 #: Classes of a cluster that one task holds of either side.
 BLOCK = 500
 
@@ -61,34 +63,53 @@ def sets(texts: pa.ChunkedArray | pa.Array, n: int) -> tuple[np.ndarray, np.ndar
     return hashes[new], np.searchsorted(of[new], np.arange(len(texts) + 1))
 
 
+def narrow(counts: np.ndarray) -> bytes:
+    """The counts in the fewest bytes that hold the largest."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
 def frequencies(texts: DataFrame, n: int) -> np.ndarray:
     """In how many documents the n-grams of each counter occur."""
     size, parts = 1 << COUNTER_BITS, 64
+    widen = lambda counts: np.frombuffer(counts, f"u{len(counts) * parts // size}").astype(np.int64)
 
     def count(batches):
         total = np.zeros(size, np.int64)
         for batch in batches:
             total += np.bincount((sets(batch.column(1), n)[0] >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=size)
-        used = np.flatnonzero(total)
-        cuts = np.searchsorted(used, np.arange(parts + 1) * (size // parts))
-        for part in np.flatnonzero(np.diff(cuts)):
-            at = used[cuts[part] : cuts[part + 1]]
-            row = [int(part), at.astype(np.int32).tobytes(), total[at].astype(np.int32).tobytes()]
-            yield pa.record_batch([pa.array([v]) for v in row], names=["part", "counter", "count"])
+        for part, counts in enumerate(total.reshape(parts, -1)):
+            if counts.any():
+                yield pa.record_batch([pa.array([part], pa.int64()), pa.array([narrow(counts)])], names=["part", "counts"])
 
     def add(batches):
-        total = np.zeros(size, np.int64)
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for at, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                total[np.frombuffer(at, np.int32)] += np.frombuffer(counts, np.int32)
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array([used.astype(np.int32).tobytes()]), pa.array([total[used].tobytes()])], names=["counter", "count"])
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                totals[part] = totals.get(part, 0) + widen(counts)
+        for part, total in totals.items():
+            yield pa.record_batch([pa.array([part], pa.int64()), pa.array([narrow(total)])], names=["part", "counts"])
+
+    total = np.zeros((parts, size // parts), np.int64)
+    counted = texts.mapInArrow(count, "part bigint, counts binary")
+    for row in counted.repartition(8, "part").mapInArrow(add, "part bigint, counts binary").collect():  # one row for each part
+        total[row["part"]] = widen(row["counts"])
+    return np.minimum(total.ravel(), (1 << 31) - 1).astype(np.int32)
 
-    counted = texts.mapInArrow(count, "part bigint, counter binary, count binary")
-    total = np.zeros(size, np.int32)
-    for row in counted.repartition(8, "part").mapInArrow(add, "counter binary, count binary").collect():  # `size` counters at most
-        total[np.frombuffer(row["counter"], np.int32)] = np.minimum(np.frombuffer(row["count"], np.int64), (1 << 31) - 1)
-    return total
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` less most of those whose ``id`` is not in ``ids``, by a bitmap of hashed ids; keeps every one that is.
+
+    Long texts are then not shuffled only to be dropped by a join. The bitmap has a fixed size.
+    """
+    spark, words = rows.sparkSession, 1 << (FILTER_BITS - 6)
+    slot = F.shiftrightunsigned(F.xxhash64("id"), 64 - FILTER_BITS)
+    word, bit = F.shiftright(slot, 6).cast("int"), F.pmod(slot, F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = np.zeros(words, np.int64)
+    for at, value in ids.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits")).collect():  # `words` rows at most
+        bits[at] = value
+    bitmap = F.broadcast(spark.createDataFrame([(bits.tolist(),)], "bits array<bigint>"))
+    return rows.join(bitmap, F.getbit(F.get("bits", word), bit) == 1, "left_semi")
 
 
 def similar_documents(
@@ -106,7 +127,7 @@ def similar_documents(
     spark = docs.sparkSession
     run = Run(spark, "similar")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), same_text(text_col).alias("text"))
-    with small_batches(spark):
+    with small_batches(spark, 500):
         order = spark.sparkContext.broadcast(frequencies(texts, n))
 
         def prefixes(batches):
@@ -162,7 +183,7 @@ def similar_documents(
     block_pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least("block", o).alias("low"), F.greatest("block", o).alias("high")))
     placed = placed.withColumn("task", F.explode(block_pairs)).select("id", "component", "block", "task.low", "task.high")
     with small_batches(spark):
-        compared = texts.join(placed, "id").withColumn("task", F.xxhash64("component", "low", "high"))
+        compared = rows_with_ids(texts, clusters).join(placed, "id").withColumn("task", F.xxhash64("component", "low", "high"))
 
         def links(group: pa.Table) -> pa.Table:
             a, b = link_sets(*sets(group.column("text"), n), percent)
