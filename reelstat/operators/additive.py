@@ -123,6 +123,33 @@ def user_sums_without(rows: DataFrame, taken: DataFrame, movie: DataFrame, group
     return every.unionByName(less).groupBy(by, "user_id").agg(*[F.sum(c).alias(c) for c in ("S", "N", "B")]).where("N > 0")
 
 
+def totals_before(rows: DataFrame, years: Sequence[int], by: str) -> DataFrame:
+    """``movie_totals`` of all ``rows`` before each of ``years``; only per-movie sums are copied into later years."""
+    later = F.filter(F.array(*[F.lit(y) for y in years]).cast("array<int>"), lambda y: y > F.col(by))
+    sums = movie_totals(rows, [by]).withColumn(by, F.explode(later))
+    return sums.groupBy(by, "movie_id").agg(*[F.sum(c).alias(c) for c in ("S", "Q", "N")])
+
+
+def user_sums_before(rows: DataFrame, movie: DataFrame, years: Sequence[int], by: str) -> DataFrame:
+    """Per year and user who rates in it: rating sum ``S``, count ``N`` and sum ``B`` of that year's movie effects of all earlier rows.
+
+    A movie's effects for all ``years`` stand in one row and each rating adds to one sum per later year, so no rating is copied.
+    """
+    w = F.col("w")
+    effects = movie.groupBy("movie_id").agg(F.map_from_entries(F.collect_list(F.struct(by, "movie_b"))).alias("effects"))
+
+    def until(year: int) -> Column:
+        total = lambda value: F.sum(F.when(F.col(by) < year, w * value))
+        effect = F.try_element_at("effects", F.lit(year))
+        sums = [total(F.col("rating")).alias("S"), total(F.lit(1)).alias("N"), total(effect).alias("B")]
+        return F.struct(F.lit(year).cast("int").alias(by), *sums, F.max(F.col(by) == year).alias("rates"))
+
+    sums = join_on(rows, effects, ["movie_id"], "left").groupBy("user_id").agg(
+        F.array(*[until(y) for y in years]).cast(f"array<struct<{by}:int,S:double,N:bigint,B:double,rates:boolean>>").alias("years")
+    )
+    return sums.select("user_id", F.explode("years").alias("y")).where("y.rates and y.N > 0").select(f"y.{by}", "user_id", "y.S", "y.N", "y.B")
+
+
 def global_mean(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean rating ``mu`` and row count ``n_train`` (per ``by`` group)."""
     w = F.col("w")
@@ -154,7 +181,7 @@ def fit_additive(
     mu: float | DataFrame | None = None,
     effect_rows: DataFrame | None = None,
     totals: DataFrame | None = None,
-    taken: DataFrame | None = None,
+    user_sums: Callable[[DataFrame], DataFrame] | None = None,
     persist: Persist = _no_persist,
     name: str = "additive",
 ) -> AdditiveModel:
@@ -166,8 +193,8 @@ def fit_additive(
     ``effect_rows`` when given (rows without a movie effect are dropped),
     otherwise on ``rows`` too. ``totals`` are the ``movie_totals`` of ``rows``
     where the caller has them; with ``effect_rows`` the rows are then not read.
-    With ``taken``, each group of the one ``by`` column is fitted on ``rows`` (which then lack that column) less its taken
-    rows, and ``totals`` must be ``totals_without``.
+    ``user_sums`` gives the users' sums for the movie effects it is passed, as ``user_sums_without`` and
+    ``user_sums_before`` do, so that each rating is read once for all groups; ``rows`` may then lack the ``by`` columns.
     """
     by = list(by)
     totals = movie_totals(rows, by) if totals is None else totals
@@ -200,9 +227,8 @@ def fit_additive(
             shrunk(F.sum("resid"), F.sum("N"), lambdas.year).alias("relyr_b"), F.sum("N").cast("long").alias("n")
         ),
     )
-    if taken is not None:
-        groups = sorted(r[0] for r in taken.select(by[0]).distinct().collect())  # a handful
-        sums = with_mu(user_sums_without(rows, taken, movie, groups, by[0]), mu, by)
+    if user_sums is not None:
+        sums = with_mu(user_sums(movie), mu, by)
         left = F.col("S") - F.col("N") * F.col("mu") - F.col("B")
         user = sums.select(*by, "user_id", shrunk(left, F.col("N"), lambdas.user).alias("user_b"), F.col("N").cast("long").alias("n"))
     else:

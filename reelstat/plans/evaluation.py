@@ -49,8 +49,9 @@ def resample_scores(ws: Workspace, lambdas: additive.Lambdas, protocol: str, nam
                 tests, ws.keys(), lambdas, ["resample"], ws.mu(), effect_rows=tests, totals=totals, persist=ws.persist, name=name
             )
         else:
+            left = lambda movie: additive.user_sums_without(ws.train(), tests, movie, range(1, RESAMPLES + 1), "resample")
             model = additive.fit_additive(
-                ws.train(), ws.keys(), lambdas, ["resample"], totals=totals, taken=tests, persist=ws.persist, name=name
+                ws.train(), ws.keys(), lambdas, ["resample"], totals=totals, user_sums=left, persist=ws.persist, name=name
             )
         scored = additive.predict(tests, model, clamp=True)
         result = additive.error_summary(scored, ["resample"]).select("resample", "rmse", "n_scored")

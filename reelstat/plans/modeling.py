@@ -163,16 +163,16 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the model forecasts: each year's ratings, predicted from all earlier years alone.
 
     Ratings are first reduced to distinct (user, movie, rating, year) with
-    their number of copies, then offered to the fit of every later year.
+    their number of copies; running sums over the years then fit all models at once.
     """
     ws = workspace(spark, data_dir)
     rows = ws.valid().where("rated_at is not null").withColumn("rated_year", utc_year("rated_at").cast("int"))
     rows = rows.groupBy("user_id", "movie_id", "rating", "rated_year").agg(F.count(F.lit(1)).alias("w"))
     rows = ws.persist("yearly_rows", rows)
     years = sorted(r[0] for r in rows.select("rated_year").distinct().collect())  # calendar years
-    later = F.filter(F.array(*[F.lit(y) for y in years]).cast("array<int>"), lambda y: y > F.col("rated_year"))
-    earlier = rows.withColumn("rated_year", F.explode(later))
-    model = additive.fit_additive(earlier, ws.keys(), by=["rated_year"], persist=ws.persist, name="yearly")
+    earlier = lambda movie: additive.user_sums_before(rows, movie, years, "rated_year")
+    totals = ws.persist("yearly_totals", additive.totals_before(rows, years, "rated_year"))
+    model = additive.fit_additive(rows, ws.keys(), by=["rated_year"], totals=totals, user_sums=earlier, persist=ws.persist, name="yearly")
     scored = additive.predict(rows, model, clamp=True)
     square = lambda guess: F.sqrt(F.sum(F.col("w") * F.pow(F.col("rating") - guess, F.lit(2))) / F.sum("w"))
     scored = additive.with_mu(scored, model.mu, ["rated_year"])

@@ -8,7 +8,8 @@ with a processing-time trigger, to keep results current.
 
 Aggregations keep their state in Spark's state store without a watermark,
 because late ratings must still count in their own day or group; the state
-is bounded by the number of groups (genres, users, user-days).
+is bounded by the number of groups (genres, users, user-days). It lies in
+RocksDB, on the executors' disks, so it need not fit in their memory.
 """
 
 from __future__ import annotations
@@ -47,6 +48,22 @@ def rating_stream(spark: SparkSession, source: str, base_path: str | None = None
     return read_stream(spark, source, RATINGS_SCHEMA, base_path, max_files_per_trigger)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _maintain(groups: DataFrame, keys: list[str], paths: StreamPaths) -> None:
+    """Run an aggregation that writes its changed groups, then compact what it has written."""
+    spark = groups.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        _run(groups, paths, lambda df, bid: sinks.write_batch(df, bid, paths.output))
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    sinks.compact(spark, paths.output, keys)
+
+
 def _run(query_builder, paths: StreamPaths, handler, output_mode: str = "update") -> None:
     query = (
         query_builder.writeStream.outputMode(output_mode)
@@ -70,7 +87,7 @@ def maintain_genre_profile(ratings: DataFrame, movie_keys: DataFrame, paths: Str
     valid = ratings.where(is_valid_rating())
     enriched = valid.join(movie_keys.select("movie_id", "genres"), "movie_id", "left")
     agg = enriched.groupBy("genres").agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n"))
-    _run(agg, paths, lambda df, bid: sinks.write_batch(df, bid, paths.output))
+    _maintain(agg, ["genres"], paths)
 
 
 def genre_profile_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -88,7 +105,7 @@ def maintain_daily_counts(ratings: DataFrame, paths: StreamPaths) -> None:
     per_user_day = valid.withColumn("day", utc_date("rated_at")).groupBy("day", "user_id").agg(
         F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n")
     )
-    _run(per_user_day, paths, lambda df, bid: sinks.write_batch(df, bid, paths.output))
+    _maintain(per_user_day, ["day", "user_id"], paths)
 
 
 def daily_counts_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -109,7 +126,7 @@ def maintain_user_activity(ratings: DataFrame, paths: StreamPaths, active_min: i
         F.min("rated_at").alias("first_rated_at"),
         F.max("rated_at").alias("last_rated_at"),
     )
-    _run(agg, paths, lambda df, bid: sinks.write_batch(df, bid, paths.output))
+    _maintain(agg, ["user_id"], paths)
 
 
 def user_activity_result(spark: SparkSession, paths: StreamPaths, active_min: int = 200) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelstat.operators import ingest
-from reelstat.streaming import jobs
+from reelstat.streaming import jobs, sinks
 
 UTC = dt.timezone.utc
 HALF = {0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0}
@@ -168,3 +168,14 @@ def test_ingest_rating_files_restart_neither_loses_nor_repeats(spark):
     assert sorted(got_rejected.select("file_name", "line_no", "line", "reason").collect()) == expect_rejected
     assert len(expect_loaded) == 4
     assert {r["reason"] for r in expect_rejected} == {"empty", "field_count", "bad_movie", "bad_rating", "bad_time", "bad_user"}
+
+
+def test_snapshots_keep_the_newest_versions(spark, tmp_path):
+    path, state = str(tmp_path / "log"), {}
+    for batch in range(7):
+        changed = {f"k{batch % 3}": batch, "all": batch * 10}
+        state |= changed
+        sinks.write_batch(spark.createDataFrame(list(changed.items()), "k string, v long"), batch, path)
+        assert sinks.compact(spark, path, ["k"], after=3) == (batch in (2, 5))
+        assert {r.k: r.v for r in sinks.read_latest(spark, path, ["k"]).collect()} == state
+    assert spark.read.parquet(f"{path}/_snapshots/upto-5-*").count() == 4
