@@ -30,7 +30,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score`` for every document, learned from the labels of those not held out."""
-    with small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession, 500):
         measured = docs.select("doc_id", held_out().alias("held_out"), quality.statistics_column().alias("statistics"))
         measured = Run(docs.sparkSession, "quality").save("statistics", measured)
     known = measured.where("not held_out").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
