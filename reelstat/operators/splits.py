@@ -4,9 +4,9 @@ A draw orders the rows of each stratum by a seeded MD5 of their canonical
 text and takes the first ``ceil(p * n)``. It does not depend on partitioning,
 and Spark and SQL engines give the same membership.
 
-Rows are handled in compact form: one row per distinct rating row with its
-multiplicity ``w``. Identical rows have the same text and are interchangeable,
-so a draw only decides how many copies of each distinct row it takes. This
+Every row has a number of copies ``w``; identical rows may also stay apart.
+They have the same text and are interchangeable, so a draw only decides how
+many copies it takes. Where that needs a ranking they are merged first, which
 keeps a hot duplicate (one row repeated very often) from landing in one task.
 
 Finding the first k rows never sorts a whole stratum: a histogram over the
@@ -36,11 +36,6 @@ def _no_persist(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def compact(rows: DataFrame, weight: str = "w") -> DataFrame:
-    """Distinct rating rows with their number of copies (map-side combined)."""
-    return rows.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias(weight))
-
-
 def rating_cuts(rows: DataFrame, weight: str | None = None, probs: Sequence[float] = STRATA_PROBS) -> DataFrame:
     """Quantile cuts of ``rating``: ``(cut_no, cut)``.
 
@@ -104,20 +99,18 @@ def draw_first(
     quotas: DataFrame,
     prefix_len: int | None = None,
     drawn_only: bool = False,
-    persist: Persist = _no_persist,
 ) -> DataFrame:
-    """Count, for each distinct row, how many of its copies are among the first k of its group.
+    """Count, for each row, how many of its copies are among the first k of its group.
 
-    ``rows`` holds distinct rows with a positive ``weight`` and a hex digest in
+    ``rows`` holds rows with a positive ``weight`` and a hex digest in
     ``order_col``; ``quotas`` gives ``k`` per group (one row per group, a
     small table bounded by the number of groups, with the group size ``n``).
     Adds ``drawn``.
 
     A first pass counts copies per (group, digest prefix) and locates the
     bucket holding the k-th copy. A second pass takes earlier buckets whole
-    and ranks only the rows of that one bucket. With ``drawn_only`` the rows
-    that are not drawn are dropped on the way, and those that may be are
-    written before the ranking, so their digests are not computed again.
+    and merges and ranks only the rows of that one bucket, so no other row is
+    shuffled. With ``drawn_only`` the rows that are not drawn are dropped.
     """
     group_cols = list(group_cols)
     w = F.col(weight)
@@ -134,16 +127,17 @@ def draw_first(
         .where((F.col("__start") < F.col("k")) & (F.col("__upto") >= F.col("k")))
         .select(*group_cols, F.col("__bucket").alias("__edge"), F.col("__start").alias("__before"), "k")
     )
+    found = edges.collect()  # one row for each group
+    edges = rows.sparkSession.createDataFrame(found, edges.schema).coalesce(1)
     bucket, edge = F.col("__bucket"), F.col("__edge")
     tagged = bucketed.join(F.broadcast(edges), group_cols, "inner" if drawn_only else "left")
-    if drawn_only:
-        tagged = persist("draw_candidates", tagged.where(bucket <= edge))
     in_run = Window.partitionBy(*group_cols).orderBy(order_col, *RATING_COLUMNS).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     at_edge = F.greatest(F.lit(0), F.least(w, F.col("k") - (F.col("__before") + F.sum(weight).over(in_run) - w)))
-    ranked = tagged.where(bucket == edge).withColumn("drawn", at_edge.cast("long"))
-    whole = tagged.where(edge.isNull() | (bucket != edge)).withColumn(
+    merged = tagged.where(bucket == edge).groupBy(*[c for c in tagged.columns if c != weight]).agg(F.sum(weight).alias(weight))
+    ranked = merged.withColumn("drawn", at_edge.cast("long")).select(*tagged.columns, "drawn")
+    whole = tagged.where(bucket < edge if drawn_only else edge.isNull() | (bucket != edge)).withColumn(
         "drawn", F.when(bucket < edge, w).otherwise(F.lit(0)).cast("long")
     )
     both = ranked.unionByName(whole).drop("__bucket", "__edge", "__before", "k")
@@ -151,41 +145,42 @@ def draw_first(
 
 
 def stratified_holdout(
-    valid_compact: DataFrame,
+    valid: DataFrame,
     p: float = 0.1,
     seed: int = 1,
     draw: int = 1,
     persist: Persist = _no_persist,
 ) -> DataFrame:
-    """Split compact valid ratings into training and a stratified hold-out.
+    """Split valid ratings with ``w`` copies each into training and a stratified hold-out.
 
     Within each rating stratum the first ``ceil(p n)`` rows by
     ``md5('<seed>:<draw>:' || row text)`` are drawn. A drawn row whose user or
     movie occurs in no undrawn row goes back to training, so every hold-out
-    user and movie is known to the model. Returns one row per distinct rating
-    row: ``n_train``, ``n_validation``, ``n_returned`` copies and the
+    user and movie is known to the model. Returns, for every row,
+    ``n_train``, ``n_validation``, ``n_returned`` copies and the
     ``cold_user`` / ``cold_movie`` flags of returned copies. No row is lost:
-    ``n_train + n_validation`` equals the input multiplicity.
+    ``n_train + n_validation`` add up to the copies in the input.
+
+    Rows are shuffled once, to lie together by user: later sums per user then
+    shrink before they are shuffled.
     """
-    cuts = cut_values(rating_cuts(valid_compact, "w"))
-    rows = valid_compact.withColumn("stratum", stratum(cuts)).withColumn(
+    cuts = cut_values(rating_cuts(valid, "w"))
+    rows = valid.select(*RATING_COLUMNS, "w").withColumn("stratum", stratum(cuts)).withColumn(
         "__key", draw_key(f"{seed}:{draw}:", row_text())
     )
-    rows = persist("holdout_keys", rows)  # three steps read the digests
-    quotas = rows.groupBy("stratum").agg(F.sum("w").alias("n")).withColumn("k", quota(F.col("n"), p))
-    drawn = persist("holdout_draw", draw_first(rows, ["stratum"], "__key", "w", quotas).drop("__key"))
-
-    undrawn = drawn.where(F.col("w") > F.col("drawn"))
-    kept_users = undrawn.select("user_id").distinct().withColumn("__user_kept", F.lit(True))
-    kept_movies = undrawn.select("movie_id").distinct().withColumn("__movie_kept", F.lit(True))
-    candidates = (
-        drawn.where(F.col("drawn") > 0)
-        .join(kept_users, "user_id", "left")
-        .join(kept_movies, "movie_id", "left")
-        .withColumn("cold_user", F.col("__user_kept").isNull())
-        .withColumn("cold_movie", F.col("__movie_kept").isNull())
-        .drop("__user_kept", "__movie_kept")
-    )
+    quotas = valid.groupBy(stratum(cuts).alias("stratum")).agg(F.sum("w").alias("n")).withColumn("k", quota(F.col("n"), p))
+    drawn = draw_first(rows, ["stratum"], "__key", "w", quotas).select(*RATING_COLUMNS, "w", "drawn")
+    drawn = persist("holdout_draw", drawn.repartition("user_id"))
+
+    def cold(key: str) -> DataFrame:
+        """The few users or movies all of whose rows are drawn."""
+        kept = F.max(F.col("w") > F.col("drawn"))
+        return persist(f"cold_{key}", drawn.groupBy(key).agg(kept.alias("__kept")).where(~F.col("__kept")).select(key, F.lit(True).alias(f"__{key}")))
+
+    candidates = drawn.where(F.col("drawn") > 0).join(cold("user_id"), "user_id", "left").join(cold("movie_id"), "movie_id", "left")
+    candidates = candidates.withColumns(
+        {"cold_user": F.col("__user_id").isNotNull(), "cold_movie": F.col("__movie_id").isNotNull()}
+    ).drop("__user_id", "__movie_id")
     settled = drawn.where(F.col("drawn") == 0).withColumn("cold_user", F.lit(False)).withColumn("cold_movie", F.lit(False))
     both = candidates.unionByName(settled)
     returned = F.when(F.col("cold_user") | F.col("cold_movie"), F.col("drawn")).otherwise(F.lit(0)).cast("long")
@@ -205,7 +200,7 @@ def resample_ids(spark, times: int, first: int = 1) -> DataFrame:
 
 
 def near_threshold(rows: DataFrame, sizes: dict, p: float, times: int, persist: Persist = _no_persist) -> DataFrame:
-    """Of ``rows``, all that a draw of the first ``p`` of each stratum can take, written with their digests.
+    """Of ``rows``, all that a draw of the first ``p`` of each stratum can take, written without their digests.
 
     Digests are spread evenly, so the last drawn row lies near the share ``p`` of all digests. Rows well beyond that are
     dropped before anything is ranked. Where copies of a few rows make a stratum uneven, the share grows until every
@@ -218,7 +213,7 @@ def near_threshold(rows: DataFrame, sizes: dict, p: float, times: int, persist:
         for s, part in share.items():
             if part < 1:
                 kept &= (F.col("stratum") != s) | (F.substring("__key", 1, 8) <= f"{int(part * 16**8):08x}")
-        near = persist("draw_near", rows.where(kept))
+        near = persist("draw_near", rows.where(kept).drop("__key"))
         found = near.groupBy("resample", "stratum").agg(F.sum("w").alias("n")).collect()  # one row per draw and stratum
         enough = sum(r["n"] >= sizes[r["stratum"]]["k"] for r in found) == times * len(sizes)
         if enough or min(share.values(), default=1) >= 1:
@@ -234,6 +229,7 @@ def stratified_resamples(
     weight: str = "w",
     persist: Persist = _no_persist,
     first: int = 1,
+    rest: bool = False,
 ) -> DataFrame:
     """Independent stratified draws of ``train``, one per resample; resamples are numbered from ``first``.
 
@@ -241,21 +237,27 @@ def stratified_resamples(
     stratum are ordered by ``md5('<seed>:<r>:' || row text)`` and the first
     ``ceil(p n)`` are drawn; there is no coverage repair. Returns
     ``(resample, user_id, movie_id, rating, rated_at, n_drawn)`` for drawn rows.
-    The undrawn rows of a resample are its training side.
+    The undrawn rows of a resample are its training side. With ``rest`` the
+    rows after the first ``ceil(p n)`` are returned instead.
     """
     spark = train.sparkSession
     cuts = cut_values(rating_cuts(train, weight))
     ids = F.broadcast(resample_ids(spark, times, first))
     base = train.select(*RATING_COLUMNS, F.col(weight).alias("w")).withColumn("stratum", stratum(cuts))
-    texted = base.withColumn("__text", row_text())
-    rows = texted.crossJoin(ids).withColumn(
-        "__key", draw_key(F.concat(F.lit(f"{seed}:"), F.col("resample").cast("string"), F.lit(":")), F.col("__text"))
-    ).drop("__text")
-    sizes = base.groupBy("stratum").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("rows")).withColumn("k", quota(F.col("n"), p))
+
+    def keyed(rows: DataFrame, text: Column) -> DataFrame:
+        key = draw_key(F.concat(F.lit(f"{seed}:"), F.col("resample").cast("string"), F.lit(":")), text)
+        # The last rows in an order are the first ones by complemented digits.
+        return rows.withColumn("__key", F.translate(key, "0123456789abcdef", "fedcba9876543210") if rest else key)
+
+    rows = keyed(base.withColumn("__text", row_text()).crossJoin(ids), F.col("__text")).drop("__text")
+    k = quota(F.col("n"), p)
+    sizes = base.groupBy("stratum").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("rows"))
+    sizes = sizes.withColumn("k", F.col("n").cast("long") - k if rest else k)
     sizes = {r["stratum"]: r for r in sizes.collect()}  # four strata at most
-    near = near_threshold(rows, sizes, p, times, persist)
+    near = near_threshold(rows, sizes, 1 - p if rest else p, times, persist)
     quotas = spark.createDataFrame([(s, r["n"], r["k"]) for s, r in sizes.items()], "stratum int, n long, k long").coalesce(1).crossJoin(ids)
-    drawn = draw_first(near, ["resample", "stratum"], "__key", "w", quotas, drawn_only=True, persist=persist)
+    drawn = draw_first(keyed(near, row_text()), ["resample", "stratum"], "__key", "w", quotas, drawn_only=True)
     return drawn.select("resample", *RATING_COLUMNS, F.col("drawn").alias("n_drawn"))
 
 

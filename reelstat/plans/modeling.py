@@ -13,7 +13,7 @@ from reelstat.plans.workspace import RATING_COLUMNS, workspace
 
 def rating_strata_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile cuts of the valid ratings that define the strata of every split."""
-    return splits.rating_cuts(workspace(spark, data_dir).valid_compact(), "w")
+    return splits.rating_cuts(workspace(spark, data_dir).valid())
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

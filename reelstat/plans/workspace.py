@@ -66,18 +66,13 @@ class Workspace:
         return enrich.enrich(self.valid(), self.attributes())
 
     # Persisted stages ---------------------------------------------------------
-    def valid_compact(self) -> DataFrame:
-        return self._once("valid_compact", lambda: self.persist("valid_compact", splits.compact(self.valid())))
-
     def split(self) -> DataFrame:
-        """The hold-out split in compact form (see ``splits.stratified_holdout``)."""
-        return self._once(
-            "split",
-            lambda: self.persist("split", splits.stratified_holdout(self.valid_compact(), persist=self.persist)),
-        )
+        """The hold-out split with copies counted (see ``splits.stratified_holdout``)."""
+        rows = self.valid().select(*RATING_COLUMNS, F.lit(1).cast("long").alias("w"))
+        return self._once("split", lambda: self.persist("split", splits.stratified_holdout(rows, persist=self.persist)))
 
     def train(self) -> DataFrame:
-        """Compact training rows: ``user_id, movie_id, rating, rated_at, w``."""
+        """Training rows with their copies: ``user_id, movie_id, rating, rated_at, w``."""
         s = self.split()
         return s.where(F.col("n_train") > 0).select(*RATING_COLUMNS, F.col("n_train").alias("w"))
 
