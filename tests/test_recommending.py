@@ -50,6 +50,22 @@ def test_pairs_between_blocks_are_summed_once(monkeypatch):
     assert similar.tile_sums((0, 0, 0), rows[rows.place < 2]).empty
 
 
+def test_only_the_best_pairs_leave_a_tile(monkeypatch):
+    """Two blocks of 64 movies, all rated by the same made-up users in two slices, give 2 pairs for each movie and tile."""
+    monkeypatch.setattr(similar, "BLOCK", 64)
+    chance = random.Random(8)
+    rows = [(low, high, user % 2, user, place, chance.uniform(-1, 1)) for low, high in ((0, 0), (0, 1)) for user in range(40) for place in range(64 * (high + 1))]
+    rows = similar.pd.DataFrame(rows, columns=["low", "high", "slice", "user_id", "place", "deviation"]).sort_values(["low", "high", "slice"])
+    batches = [rows.iloc[at : at + 1000] for at in range(0, len(rows), 1000)]
+    found = similar.pd.concat(similar.best_of_tiles(iter(batches), 2))
+    assert 0 < len(found) <= 2 * 2 * 128 and (found.n_common == 40).all()
+    sums = similar.tile_sums((0, 1, 0), rows[rows.high == 1])
+    sums["similarity"] = sums.products / (sums.squares_a * sums.squares_b) ** 0.5 * 40 / 100
+    best = sums[sums.a == 5].nlargest(2, "similarity")
+    got = found[(found.place == 5) & (found.like >= 64)]
+    assert got.like.tolist() == best.b.tolist() and got.similarity.tolist() == pytest.approx(best.similarity.tolist())
+
+
 def test_no_ratings_no_similar_movies(spark, tmp_path):
     none, movies = spark.createDataFrame([], RATED), spark.createDataFrame([], "movie_id long, title string")
     assert similar.similar_movies(none, movies, saver(spark, tmp_path)).isEmpty()
