@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
+from reelstat.operators import taste
 from reelstat.session import new_work_dir, settings, sized_by_memory
 
 
@@ -20,3 +23,18 @@ def test_a_table_that_compresses_well_is_not_broadcast_by_its_file_size(spark):
         with sized_by_memory(spark):
             assert "BroadcastHashJoin" not in _plan(rows.join(small, "id"))
         assert "BroadcastHashJoin" in _plan(rows.join(small, "id"))
+
+
+def test_factorizing_leaves_only_the_files_of_its_last_steps(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    rows = spark.range(2000).select(
+        (F.col("id") % 50).cast("int").alias("user_id_no"), (F.col("id") % 37).cast("int").alias("movie_id_no"), (F.col("id") % 5 - 2.0).alias("residual")
+    )
+    before = files()
+    taste._factorize(rows, 0.1)
+    for _ in range(20):  # Spark deletes them in the background
+        left = files() - before
+        if left < 150:
+            break
+        time.sleep(0.5)
+    assert left < 150
