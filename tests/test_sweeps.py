@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,3 +48,17 @@ def test_rest_of_a_draw(spark):
         drawn, rest = (splits.stratified_resamples(rows, 2, 0.9, first=4, rest=r).where(F.col("resample") == draw) for r in (False, True))
         a, b = copies(drawn, "n_drawn"), copies(rest, "n_drawn")
         assert {k: a.get(k, 0) + b.get(k, 0) for k in every} == every and 0 < sum(b.values()) < 0.11 * sum(every.values())
+
+
+def test_a_task_computes_effects_of_its_own_movies_only(monkeypatch):
+    """Otherwise each of many tasks would repeat the work for the whole catalogue."""
+    size = 1000
+    grid = pd.DataFrame({"grid_pos": [1, 2], **{c: [0.5, 2.0] for c in sweeps.LAMBDA_COLUMNS}})
+    groups = np.arange(size) % 7, np.arange(size) % 5
+    catalogue = sweeps._Catalogue(np.arange(size), groups, [1], np.full((1, size), 9.0), np.full((1, size), 3.0), [2.5], grid, False)
+    computed = []
+    effects = sweeps._Catalogue.effects
+    monkeypatch.setattr(sweeps._Catalogue, "effects", lambda *a: computed.append(effects(*a)) or computed[-1])
+    cells = pd.DataFrame({"user_id": [1, 1, 2], "movie_id": [10, 700, 10], "part": 0, "n": 1, "s": 3.0, "q": 9.0})
+    assert len(pd.concat(sweeps._sweep_cells(cells, catalogue))) == 2
+    assert [len(item_b) for _, _, item_b in computed] == [2]
