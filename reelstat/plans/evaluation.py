@@ -137,10 +137,9 @@ def user_year_preference(spark: SparkSession, data_dir: str) -> DataFrame:
 def _preference_predictions(ws: Workspace, lambda_data: float, lambda_user: float, name: str) -> DataFrame:
     def build():
         tests = ws.resamples(RESAMPLES).select("resample", *RATING_COLUMNS, F.col("n_drawn").alias("w"))
-        pred = preference.predict_preferences(
-            tests, ws.keys(), preference_stats(ws), lambda_data, lambda_user, persist=ws.persist, name=name
-        )
-        return ws.persist(f"{name}_predictions", pred.select("resample", "user_id", "movie_id", "rating", "prediction", "w"))
+        pred = preference.predict_preferences(tests, ws.keys(), preference_stats(ws), lambda_data, lambda_user)
+        with preference.users_together(ws.spark):
+            return ws.persist(f"{name}_predictions", pred.select("resample", "user_id", "movie_id", "rating", "prediction", "w"))
 
     return ws._once(f"pref_predictions_{name}", build)
 
@@ -173,9 +172,7 @@ def preference_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFra
 
     def build():
         stats = preference.residual_stats(ws.train(), ws.keys(), ws.mu(), persist=ws.persist, name="pref_train")
-        scored = preference.predict_preferences(
-            ws.validation(), ws.keys(), stats, persist=ws.persist, name="pref_train_fit", fill_missing=True
-        )
+        scored = preference.predict_preferences(ws.validation(), ws.keys(), stats, fill_missing=True)
         w = F.col("w")
         err = F.col("rating") - F.col("prediction")
         clamped_err = F.col("rating") - clamp(F.col("prediction"), additive.RATING_MIN, additive.RATING_MAX)
@@ -186,6 +183,7 @@ def preference_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFra
             F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("n_scored"),
             F.coalesce(F.sum(F.when(F.col("fallback"), w).otherwise(0)), F.lit(0)).cast("long").alias("n_fallback"),
         )
-        return ws.persist("preference_holdout_evaluation", row)
+        with preference.users_together(ws.spark):
+            return ws.persist("preference_holdout_evaluation", row)
 
     return ws._once("preference_holdout_evaluation", build)
