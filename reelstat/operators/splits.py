@@ -181,6 +181,7 @@ def stratified_holdout(
     candidates = candidates.withColumns(
         {"cold_user": F.col("__user_id").isNotNull(), "cold_movie": F.col("__movie_id").isNotNull()}
     ).drop("__user_id", "__movie_id")
+    candidates = persist("holdout_candidates", candidates)  # a share p of the rows; the others stay where they are written
     settled = drawn.where(F.col("drawn") == 0).withColumn("cold_user", F.lit(False)).withColumn("cold_movie", F.lit(False))
     both = candidates.unionByName(settled)
     returned = F.when(F.col("cold_user") | F.col("cold_movie"), F.col("drawn")).otherwise(F.lit(0)).cast("long")

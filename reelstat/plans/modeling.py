@@ -81,7 +81,7 @@ def training_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample clamped RMSE of the model over the training rows."""
     ws = workspace(spark, data_dir)
     scored = additive.predict(ws.train(), ws.model(), clamp=True)
-    return additive.error_summary(scored).select("rmse", "n_scored")
+    return ws.persist("training_rmse", additive.error_summary(scored).select("rmse", "n_scored"))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ class Workspace:
     def split(self) -> DataFrame:
         """The hold-out split with copies counted (see ``splits.stratified_holdout``)."""
         rows = self.valid().select(*RATING_COLUMNS, F.lit(1).cast("long").alias("w"))
-        return self._once("split", lambda: self.persist("split", splits.stratified_holdout(rows, persist=self.persist)))
+        return self._once("split", lambda: splits.stratified_holdout(rows, persist=self.persist))
 
     def train(self) -> DataFrame:
         """Training rows with their copies: ``user_id, movie_id, rating, rated_at, w``."""

@@ -38,7 +38,7 @@ class TableStore:
     def save(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return the table read back."""
         path = f"{self.path(name)}/{uuid.uuid4().hex[:12]}"
-        writer = df.write
+        writer = df.write.option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         # Adaptive execution merges partitions that turn out small, but can't cut those that don't fit in memory.
