@@ -21,10 +21,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.session import sized_by_memory
+
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch to its own partition folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    """Write one micro-batch to its own partition folder, replacing an earlier attempt.
+
+    Each batch joins anew with the tables it needs, so only those that are small in memory are sent through the driver.
+    """
+    with sized_by_memory(df.sparkSession):
+        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def read_all(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

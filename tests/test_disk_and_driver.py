@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators import taste
 from reelstat.session import new_work_dir, settings, sized_by_memory
+from reelstat.streaming import sinks
 
 
 def _plan(df) -> str:
@@ -38,3 +39,17 @@ def test_factorizing_leaves_only_the_files_of_its_last_steps(spark):
             break
         time.sleep(0.5)
     assert left < 150
+
+
+def test_a_micro_batch_is_joined_by_size_in_memory(spark):
+    factor = lambda: float(spark.conf.get("spark.sql.sources.fileCompressionFactor"))
+
+    class Batch:
+        sparkSession, seen = spark, []
+        write = property(lambda self: self)
+        mode = lambda self, how: self
+        parquet = lambda self, path: self.seen.append((path, factor()))
+
+    before = factor()
+    sinks.write_batch(Batch(), 3, "/folder/")
+    assert Batch.seen[0][0] == "/folder/batch_id=3" and Batch.seen[0][1] > before == factor()
