@@ -43,7 +43,7 @@ def resample_scores(ws: Workspace, lambdas: additive.Lambdas, protocol: str, nam
         ids = splits.resample_ids(ws.spark, RESAMPLES)
         draws = ws.resamples(RESAMPLES)
         tests = draws.select("resample", *RATING_COLUMNS, F.col("n_drawn").alias("w"))
-        totals = additive.totals_without(ws.train(), tests, ids, "resample")
+        totals = ws._once("resample_totals", lambda: ws.persist("resample_totals", additive.totals_without(ws.train(), tests, ids, "resample")))
         if protocol == "reference":
             model = additive.fit_additive(
                 tests, ws.keys(), lambdas, ["resample"], ws.mu(), effect_rows=tests, totals=totals, persist=ws.persist, name=name
