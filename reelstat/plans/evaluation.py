@@ -95,8 +95,8 @@ def mean_resample_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preference_rows(ws: Workspace) -> DataFrame:
     """The training side of resample 1 as signed compact rows."""
-    ids = splits.resample_ids(ws.spark, RESAMPLES).where(F.col("resample") == PREFERENCE_RESAMPLE)
-    return splits.training_sides(ws.train(), ws.resamples(RESAMPLES), ids).drop("resample")
+    ids = splits.resample_ids(ws.spark, 1, PREFERENCE_RESAMPLE)
+    return splits.training_sides(ws.train(), ws.resample(PREFERENCE_RESAMPLE), ids).drop("resample")
 
 
 def preference_stats(ws: Workspace) -> preference.PreferenceStats:
