@@ -19,6 +19,12 @@ from reelstat.session import settings, sized_by_memory
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 #: Bytes of the source files for each partition of a shuffle; their rows take some ten times as much when they are sorted.
 SHUFFLED_BYTES = 8 << 20
+#: Adaptive execution merges and splits partitions by their compressed bytes. At its default of 64 MB a partition holds so many
+#: ratings that every sort spills.
+PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLED_BYTES),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * SHUFFLED_BYTES),
+}
 
 
 class TableStore:
@@ -43,7 +49,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         # Adaptive execution merges partitions that turn out small, but can't cut those that don't fit in memory.
         partitions = max(self._partitions, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        with sized_by_memory(self.spark), settings(self.spark, {INITIAL_PARTITIONS: str(partitions)}):
+        with sized_by_memory(self.spark), settings(self.spark, PARTITIONS | {INITIAL_PARTITIONS: str(partitions)}):
             writer.parquet(path)
         self._written[name] = path
         return self.spark.read.parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators import taste
 from reelstat.session import new_work_dir, settings, sized_by_memory
+from reelstat.sources import TableStore
 from reelstat.streaming import sinks
 
 
@@ -53,3 +54,10 @@ def test_a_micro_batch_is_joined_by_size_in_memory(spark):
     before = factor()
     sinks.write_batch(Batch(), 3, "/folder/")
     assert Batch.seen[0][0] == "/folder/batch_id=3" and Batch.seen[0][1] > before == factor()
+
+
+def test_shuffled_rows_are_merged_into_partitions_that_fit_in_memory(spark):
+    store = TableStore(spark, new_work_dir(spark, "parts"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        saved = store.save("rows", spark.range(4_000_000).select(F.xxhash64("id").alias("id")).repartition("id"))
+    assert len(saved.inputFiles()) > 1 and saved.count() == 4_000_000
