@@ -124,7 +124,7 @@ def genre_baseline(stats: PreferenceStats, lambda_data: float = LAMBDA_DATA) ->
 
 def user_genre_preference(stats: PreferenceStats, lambda_data: float = LAMBDA_DATA, lambda_user: float = LAMBDA_USER) -> DataFrame:
     base = genre_baseline(stats, lambda_data)
-    ug = join_on(stats.user_genre, base, ["genres"], null_safe=["genres"])
+    ug = join_on(stats.user_genre, F.broadcast(base), ["genres"], null_safe=["genres"])  # a shuffle would put a common genre into one task
     return ug.select(
         "user_id", "genres", ((F.col("S") - F.col("n") * F.col("genre_reg")) / (F.col("n") + lambda_user)).alias("genre_b")
     )

@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from reelstat.operators import taste
+from reelstat.operators import preference, taste
 from reelstat.session import new_work_dir, settings, sized_by_memory
 from reelstat.sources import TableStore
 from reelstat.streaming import sinks
@@ -61,3 +61,15 @@ def test_shuffled_rows_are_merged_into_partitions_that_fit_in_memory(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
         saved = store.save("rows", spark.range(4_000_000).select(F.xxhash64("id").alias("id")).repartition("id"))
     assert len(saved.inputFiles()) > 1 and saved.count() == 4_000_000
+
+
+def test_user_genre_preferences_are_not_shuffled_by_genre(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, 4.0, 1), (1, 2, 2.0, 1), (2, 1, 5.0, 1), (2, 3, 3.0, 2)], "user_id long, movie_id long, rating double, w long"
+    )
+    keys = spark.createDataFrame([(1, "Drama", 1990), (2, None, 1991)], "movie_id long, genres string, release_year int")
+    store = TableStore(spark, new_work_dir(spark, "preferences"))
+    found = preference.user_genre_preference(preference.residual_stats(rows, keys, 3.4, persist=store.save))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin" in _plan(found.select("*"))
+    assert {(r.user_id, r.genres) for r in found.collect()} == {(1, "Drama"), (1, None), (2, "Drama"), (2, None)}
